@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstar.functions.text import lookup_key
 from jobstar.functions.urls import run_date
 from jobstar.jobs.common import (
-    LANDING_SQL, ORDERED_SQL, TIMESTAMP_SQL, dimension_sql, landing, ordered_rows, source,
+    LANDING_SQL, TIMESTAMP_SQL, dimension_sql, landing, ordered_rows, source,
     warehouse, warehouse_folders,
 )
 from jobstar.operators import checks, dimensions as dims, keys
@@ -108,7 +109,6 @@ def ungeocoded_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing(spark, data_dir).where(F.col("location").isNotNull())
     counted = rows.groupBy("location").agg(F.count(F.lit(1)).alias("rows"))
     best = dims.best_gazetteer_entries(source(spark, data_dir, "gazetteer"))
-    from jobstar.functions.text import lookup_key
     return counted.join(best, lookup_key(counted["location"]) == best["_place"], "left_anti")
 
 
@@ -366,5 +366,3 @@ RENUMBER_IDS_SQL = f"""
 SELECT company_name_id AS old_id, CAST(row_number() OVER (ORDER BY company_name_id) AS BIGINT) AS new_id,
        company_name FROM ({DEDUP_DIMENSION_SQL})
 """
-
-__all__ = ["ORDERED_SQL"]
