@@ -366,3 +366,40 @@ RENUMBER_IDS_SQL = f"""
 SELECT company_name_id AS old_id, CAST(row_number() OVER (ORDER BY company_name_id) AS BIGINT) AS new_id,
        company_name FROM ({DEDUP_DIMENSION_SQL})
 """
+
+
+# ---------------------------------------------------------------- loads
+
+def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a new warehouse from all landing rows; one row per written table with its count."""
+    from jobstar.plans import warehouse as wh
+    from jobstar.session import work_path
+    return wh.first_load(spark, work_path(spark, "first-load"), source(spark, data_dir, "landing_postings"),
+                         source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"))
+
+
+FIRST_LOAD_SQL = BUILD_STAR_SQL
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing rows one run date at a time into a new warehouse; the final fact table."""
+    from jobstar.plans import warehouse as wh
+    from jobstar.session import work_path
+    root = work_path(spark, "incremental")
+    return wh.incremental_load(spark, f"{root}/warehouse", source(spark, data_dir, "landing_postings"),
+                               source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"),
+                               f"{root}/staging")
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interrupt an incremental load part-way, run it again, and return the final fact table."""
+    from jobstar.plans import warehouse as wh
+    from jobstar.session import work_path
+    root = work_path(spark, "resumed")
+    args = (spark, f"{root}/warehouse", source(spark, data_dir, "landing_postings"),
+            source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), f"{root}/staging")
+    try:
+        wh.incremental_load(*args, stop_at=(1, 2))
+    except wh.LoadInterrupted:
+        pass
+    return wh.incremental_load(*args)

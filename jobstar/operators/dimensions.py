@@ -129,9 +129,13 @@ def best_gazetteer_entries(gazetteer: DataFrame) -> DataFrame:
                     F.col("_best.longitude").alias("longitude")))
 
 
-def geocode(locations: DataFrame, gazetteer: DataFrame, location_col: str = "location") -> DataFrame:
-    """Add latitude and longitude from the gazetteer; no entry, or NULL, gives NULL."""
-    best = best_gazetteer_entries(gazetteer)
+def geocode(locations: DataFrame, gazetteer: DataFrame, location_col: str = "location",
+            best: DataFrame | None = None) -> DataFrame:
+    """Add latitude and longitude from the gazetteer; no entry, or NULL, gives NULL.
+
+    ``best`` may pass the gazetteer's best entries when they are already computed.
+    """
+    best = best_gazetteer_entries(gazetteer) if best is None else best
     joined = locations.join(best, lookup_key(locations[location_col]) == best["_place"], "left")
     return joined.drop("_place")
 
