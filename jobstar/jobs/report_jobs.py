@@ -119,3 +119,31 @@ def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of yearly lower salary bounds per role."""
     return analytics.approx_salary_quantiles(landing(spark, data_dir))
+
+
+def posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting URLs grouped into reposts of the same job (connected components)."""
+    from jobstar.operators.components import posting_clusters as clusters
+    return clusters(landing(spark, data_dir))
+
+
+POSTING_CLUSTERS_SQL = f"""
+WITH RECURSIVE l AS (SELECT * FROM ({LANDING_SQL})),
+nodes AS (SELECT DISTINCT job_url AS url FROM l WHERE job_url IS NOT NULL),
+pairs AS (SELECT DISTINCT job_url AS url, company_name, job_title, job_description FROM l
+          WHERE job_url IS NOT NULL AND company_name IS NOT NULL AND job_title IS NOT NULL
+            AND job_description IS NOT NULL),
+edges AS (SELECT DISTINCT a.url AS src, b.url AS dst FROM pairs a JOIN pairs b
+          ON a.company_name = b.company_name AND a.job_title = b.job_title
+         AND a.job_description = b.job_description),
+reach(url, cl) AS (SELECT url, url FROM nodes
+                   UNION SELECT e.dst, r.cl FROM reach r JOIN edges e ON r.url = e.src),
+labels AS (SELECT url, min(cl) AS cluster FROM reach GROUP BY url)
+SELECT url AS job_url, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM labels
+"""
+
+
+def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different descriptions whose 5-word shingle sets have Jaccard similarity >= 0.7."""
+    from jobstar.operators.similarity import near_duplicates
+    return near_duplicates(landing(spark, data_dir))
