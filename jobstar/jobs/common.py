@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.functions.missing import markers_sql_list
-from jobstar.plans import star
+from jobstar.plans import members, star
 from jobstar.schemas import POSTING_FIELDS, WAREHOUSE_SCHEMAS
 from jobstar.session import work_path
 from jobstar.sources.tables import read_source, read_warehouse_table
@@ -38,7 +38,7 @@ def warehouse_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
     with _lock:
         if key not in _built:
             path = work_path(spark, "warehouse")
-            _built[key] = star.write_star(
+            _built[key] = members.write_star(
                 spark, source(spark, data_dir, "landing_postings"),
                 source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), path)
         return _built[key]

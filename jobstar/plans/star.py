@@ -16,6 +16,8 @@ Plan:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,31 +152,15 @@ def build_star_tables(land: DataFrame, job_sites: DataFrame, gazetteer: DataFram
     return {name: conform(df, name) for name, df in tables.items()}
 
 
-def write_star(spark, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame,
-               path: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write the nine tables as Parquet under ``path``; return table name -> folder.
-
-    The landing table is written first and read back, so every later table
-    is built from one materialised copy.
-    """
-    folders = {name: f"{path.rstrip('/')}/{name}" for name in WAREHOUSE_SCHEMAS}
-    landing_rows(landing).write.mode(mode).parquet(folders["land_job_data"])
-    land = spark.read.parquet(folders["land_job_data"])
-    tables = build_star_tables(land, job_sites, gazetteer)
-    for name, df in tables.items():
-        if name != "land_job_data":
-            df.write.mode(mode).parquet(folders[name])
-    return folders
-
-
 def table_counts(spark, folders: dict[str, str]) -> DataFrame:
-    """(table_name, rows) for written tables."""
-    counts = [(name, spark.read.parquet(folder).count()) for name, folder in folders.items()]
+    """(table_name, rows) for written tables (the counts run as concurrent jobs)."""
+    with ThreadPoolExecutor(max_workers=len(folders)) as pool:
+        counts = list(pool.map(lambda item: (item[0], spark.read.parquet(item[1]).count()), folders.items()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 __all__ = [
     "COPY_CHUNK", "DIMENSION_TABLES", "FACT_JOB_DATA", "build_dimensions", "build_fact",
     "build_star_tables", "conform", "distinct_rows", "expand_copies", "fact_from_resolved",
-    "landing_rows", "resolve_keys", "table_counts", "write_star",
+    "landing_rows", "resolve_keys", "table_counts",
 ]
