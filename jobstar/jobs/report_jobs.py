@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing
 from jobstar.jobs.field_jobs import SALARY_MAX_EXPR_SQL, SALARY_MIN_EXPR_SQL
 from jobstar.operators import analytics
 
+_log = logging.getLogger(__name__)
+
 _RUN_DATE_SQL = ("try_strptime(regexp_extract(source_file, '(?:^|/)(\\d{4}/\\d{2}/\\d{2})/', 1), "
                  "'%Y/%m/%d')::DATE")
 
@@ -147,3 +151,19 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     """Pairs of different descriptions whose 5-word shingle sets have Jaccard similarity >= 0.7."""
     from jobstar.operators.similarity import near_duplicates
     return near_duplicates(landing(spark, data_dir))
+
+
+def predict_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned yearly salary for every posting that states none (held-out error is logged)."""
+    from jobstar.operators.learning import predict_missing_salary as predict
+    predicted, metrics = predict(landing(spark, data_dir))
+    _log.info("predict_missing_salary held-out metrics: %s", metrics)
+    return predicted
+
+
+def classify_role_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A role category for every posting, learned from its description (held-out accuracy is logged)."""
+    from jobstar.operators.learning import classify_role_from_description as classify
+    predicted, metrics = classify(landing(spark, data_dir))
+    _log.info("classify_role_from_description held-out metrics: %s", metrics)
+    return predicted
