@@ -19,12 +19,13 @@ from jobstar.functions.text import canonical_title
 from jobstar.functions.urls import run_date
 from jobstar.operators.ordering import with_previous
 from jobstar.plans.views import ROLES
-from jobstar.schemas import LINEAGE, LISTING_COLUMNS
+from jobstar.schemas import LISTING_COLUMNS
 
 
 def sightings(rows: DataFrame) -> DataFrame:
     """One row per lineage, with the run date and the parsed capture stamp."""
-    return rows.dropDuplicates(list(LINEAGE)).withColumns({
+    # Rows with the same lineage are copies of one file line: whole-row distinct is a hash aggregate.
+    return rows.distinct().withColumns({
         "run_date": run_date(F.col("source_file")),
         "stamp": cal.parse_timestamp(F.col("date_extracted")),
     })

@@ -40,9 +40,12 @@ def landing_rows(landing: DataFrame) -> DataFrame:
 
 
 def distinct_rows(land: DataFrame, job_sites: DataFrame) -> DataFrame:
-    """One row per lineage with ``_copies`` and the first-appearance order key."""
-    collapsed = land.groupBy(*LINEAGE).agg(
-        *[F.any_value(c).alias(c) for c in POSTING_FIELDS], F.count(F.lit(1)).alias("_copies"))
+    """One row per lineage with ``_copies`` and the first-appearance order key.
+
+    Rows with the same lineage are copies of one file line, so grouping by the
+    whole row gives one row per lineage; a hash aggregation with a count.
+    """
+    collapsed = land.groupBy(*POSTING_FIELDS, *LINEAGE).agg(F.count(F.lit(1)).alias("_copies"))
     return dims.with_order_key(collapsed, job_sites)
 
 
