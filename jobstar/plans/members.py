@@ -14,6 +14,7 @@ is an upsert.  Both only append.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -22,10 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.functions import calendar as cal
+from jobstar.functions.urls import run_date
 from jobstar.operators import dimensions as dims
 from jobstar.operators.ordering import global_positions
 from jobstar.plans import star
 
+# Target rows per file when appending new dimension members.
+ROWS_PER_FILE = 1_000_000
+
 # Dimension table -> (id column, value column).
 DIMENSIONS = {
     "dim_company": ("company_name_id", "company_name"),
@@ -78,9 +83,14 @@ def _batch_members(rows: DataFrame) -> DataFrame:
         F.min("_order").alias("_first"), F.any_value("_value").alias("_value"))
 
 
+def _stored_key(name: str, df: DataFrame) -> Column:
+    if name == "dim_description" and "description_sha256" in df.columns:
+        return F.col("description_sha256")
+    return _member_key(name, F.col(DIMENSIONS[name][1]))
+
+
 def _stored_keys(stored: dict[str, DataFrame | None]) -> DataFrame | None:
-    parts = [df.select(F.lit(name).alias("_stored_table"),
-                       _member_key(name, F.col(DIMENSIONS[name][1])).alias("_stored_key"))
+    parts = [df.select(F.lit(name).alias("_stored_table"), _stored_key(name, df).alias("_stored_key"))
              for name, df in stored.items() if df is not None]
     return reduce(DataFrame.unionByName, parts) if parts else None
 
@@ -114,6 +124,8 @@ def _dimension_rows(table: str, numbered: DataFrame, job_sites: DataFrame, gazet
             id_col, value_col, "latitude", "longitude")
     if table == "dim_website":
         return dims.attach_website_url(base, job_sites).select(id_col, value_col, "website_url")
+    if table == "dim_description":
+        return base.withColumn("description_sha256", dims.description_key(F.col(value_col)))
     return base
 
 
@@ -143,6 +155,8 @@ def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_
             continue
         numbered = positioned.where(F.col("_table") == name).withColumn(
             "_id", F.col("_position") - F.lit(start) + F.lit(offsets[name] + 1))
+        # Size the append by its known row count, so a small daily batch adds one file, not many.
+        numbered = numbered.coalesce(max(1, math.ceil(count / ROWS_PER_FILE)))
         writes.append((star.conform(_dimension_rows(name, numbered, job_sites, gazetteer), name), name))
         new_max[name] = offsets[name] + count
     # The appends are independent jobs; submitting them together lets Spark run them side by side.
@@ -155,11 +169,18 @@ def append_facts(spark: SparkSession, warehouse: str, rows: DataFrame) -> None:
     """Resolve the rows' keys against the stored dimensions and append facts not stored yet."""
     dimensions = {name: spark.read.parquet(table_folder(warehouse, name)) for name in DIMENSIONS}
     facts = star.fact_from_resolved(star.resolve_keys(rows, dimensions), keep_lineage=True)
-    facts = star.conform(facts, "fact_job_data")
+    facts = star.conform(facts.withColumn("run_date", run_date(F.col("source_file"))), "fact_job_data")
     stored = read_stored(spark, warehouse, "fact_job_data")
     if stored is not None:
-        facts = facts.join(stored.select("unique_id"), "unique_id", "left_anti")
-    facts.write.mode("append").parquet(table_folder(warehouse, "fact_job_data"))
+        # A batch's rows can only repeat facts of its own run dates; the fact is partitioned by
+        # run date, so only those partitions are read.
+        days = [r[0] for r in rows.select(run_date(F.col("source_file"))).distinct().collect()]
+        dated = [d for d in days if d is not None]
+        same_days = F.col("run_date").isin(dated) if dated else F.lit(False)
+        if None in days:
+            same_days = same_days | F.col("run_date").isNull()
+        facts = facts.join(stored.where(same_days).select("unique_id"), "unique_id", "left_anti")
+    facts.write.mode("append").partitionBy("run_date").parquet(table_folder(warehouse, "fact_job_data"))
 
 
 

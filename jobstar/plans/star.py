@@ -7,7 +7,7 @@ Plan:
 2. Rows are collapsed to one per lineage (``source_file``, ``line_no``) with a
    copy count, so repeated file lines are resolved once.  This is a partial
    aggregation, so a hot group of copies costs no more than other rows.
-3. Seven dimensions are built from the distinct rows (see ``dimensions``).
+3. Seven dimensions are built from the distinct rows (see ``dimensions`` and ``members``).
 4. The fact resolves the seven natural keys by null-safe joins (descriptions
    by their SHA-256), adds the parsed salary columns, and re-expands copies
    with an occurrence number.  Large copy groups are expanded in chunks that
@@ -25,15 +25,11 @@ from jobstar.functions import calendar as cal
 from jobstar.functions import salary as sal
 from jobstar.functions.missing import normalize_missing
 from jobstar.operators import dimensions as dims
-from jobstar.schemas import FACT_JOB_DATA, LINEAGE, POSTING_FIELDS, WAREHOUSE_SCHEMAS
+from jobstar.schemas import FACT_JOB_DATA, LINEAGE, POSTING_FIELDS, STORED_EXTRAS, WAREHOUSE_SCHEMAS
 
 # Copy groups larger than this are expanded in chunks of this size on separate tasks.
 COPY_CHUNK = 100_000
 
-DIMENSION_TABLES = ("dim_company", "dim_job_title", "dim_description", "dim_job_url",
-                    "dim_location", "dim_date", "dim_website")
-
-
 def landing_rows(landing: DataFrame) -> DataFrame:
     """Landing rows with markers converted: the eight posting fields, then lineage."""
     return normalize_missing(landing.select(*POSTING_FIELDS, *LINEAGE))
@@ -49,19 +45,6 @@ def distinct_rows(land: DataFrame, job_sites: DataFrame) -> DataFrame:
     return dims.with_order_key(collapsed, job_sites)
 
 
-def build_dimensions(rows: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> dict[str, DataFrame]:
-    """The seven dimensions from rows that carry the order key."""
-    return {
-        "dim_company": dims.build_dimension(rows, "company_name", "company_name_id"),
-        "dim_job_title": dims.build_dimension(rows, "job_title", "job_title_id"),
-        "dim_description": dims.build_description_dimension(rows),
-        "dim_job_url": dims.build_dimension(rows, "job_url", "job_url_id"),
-        "dim_location": dims.build_location_dimension(rows, gazetteer),
-        "dim_date": dims.build_date_dimension(rows),
-        "dim_website": dims.build_website_dimension(rows, job_sites),
-    }
-
-
 def _lookup(rows: DataFrame, key: Column, dim: DataFrame, dim_key: Column, *take: str) -> DataFrame:
     probe = "_probe_key"
     side = dim.select(dim_key.alias("_dim_key"), *take)
@@ -78,8 +61,11 @@ def resolve_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
                 "company_name_id")
     r = _lookup(r, F.col("location"), dimensions["dim_location"], F.col("location"), "location_id")
     r = _lookup(r, F.col("job_url"), dimensions["dim_job_url"], F.col("job_url"), "job_url_id")
-    r = _lookup(r, dims.description_key(F.col("job_description")), dimensions["dim_description"],
-                dims.description_key(F.col("job_description")), "job_description_id")
+    descriptions = dimensions["dim_description"]
+    stored_key = (F.col("description_sha256") if "description_sha256" in descriptions.columns
+                  else dims.description_key(F.col("job_description")))
+    r = _lookup(r, dims.description_key(F.col("job_description")), descriptions, stored_key,
+                "job_description_id")
     r = _lookup(r, cal.parse_timestamp(F.col("date_extracted")), dimensions["dim_date"],
                 F.col("date_extracted"), "date_extracted_id", "date_uuid")
     r = _lookup(r, F.col("website_name"), dimensions["dim_website"], F.col("website_name"),
@@ -132,38 +118,17 @@ def fact_from_resolved(resolved: DataFrame, keep_lineage: bool = False) -> DataF
     return expanded.select(*columns)
 
 
-def build_fact(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """The 15-column fact: one row per landing row, repeated lines included."""
-    return fact_from_resolved(resolve_keys(rows, dimensions))
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast a table's declared columns, in declared order; lineage passes through."""
+    """Select and cast a table's declared columns, in declared order; stored extras pass through."""
     schema = WAREHOUSE_SCHEMAS[table]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    extra = [c for c in LINEAGE if c in df.columns and c not in schema.fieldNames()]
+    extra = [c for c in STORED_EXTRAS if c in df.columns and c not in schema.fieldNames()]
     return df.select(*cols, *extra)
 
 
-def build_star_tables(land: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> dict[str, DataFrame]:
-    """All nine tables as DataFrames over an already materialised landing table."""
-    rows = distinct_rows(land, job_sites)
-    dimensions = build_dimensions(rows, job_sites, gazetteer)
-    tables = {"land_job_data": land}
-    tables.update(dimensions)
-    tables["fact_job_data"] = build_fact(rows, dimensions)
-    return {name: conform(df, name) for name, df in tables.items()}
-
-
 def table_counts(spark, folders: dict[str, str]) -> DataFrame:
     """(table_name, rows) for written tables (the counts run as concurrent jobs)."""
     with ThreadPoolExecutor(max_workers=len(folders)) as pool:
         counts = list(pool.map(lambda item: (item[0], spark.read.parquet(item[1]).count()), folders.items()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
-
-__all__ = [
-    "COPY_CHUNK", "DIMENSION_TABLES", "FACT_JOB_DATA", "build_dimensions", "build_fact",
-    "build_star_tables", "conform", "distinct_rows", "expand_copies", "fact_from_resolved",
-    "landing_rows", "resolve_keys", "table_counts",
-]

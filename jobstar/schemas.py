@@ -27,6 +27,10 @@ LENGTH_LIMITS = {
     "job_description": 30000,
 }
 
+# Columns stored beside a table's declared ones: lineage, the fact's run-date partition, and
+# the description digest that lets key lookups skip reading the texts.
+STORED_EXTRAS = ("source_file", "line_no", "run_date", "description_sha256")
+
 # The columns every role view returns.
 LISTING_COLUMNS = (
     "job_title", "company_name", "location", "salary_range", "date", "website_name", "job_url",
