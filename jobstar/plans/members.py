@@ -129,10 +129,11 @@ def _dimension_rows(table: str, numbered: DataFrame, job_sites: DataFrame, gazet
     return base
 
 
-def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
-                      gazetteer: DataFrame, offsets: dict[str, int] | None = None) -> dict[str, int]:
-    """Append every dimension's unseen members; return each dimension's new maximum id.
+def new_members(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
+                gazetteer: DataFrame, offsets: dict[str, int] | None = None):
+    """Numbered rows of every dimension's unseen members, not yet written.
 
+    Returns (new rows by dimension, new maximum ids, stored dimensions as read).
     ``offsets`` are the stored maximum ids when the caller already knows them.
     """
     stored = {name: read_stored(spark, warehouse, name) for name in DIMENSIONS}
@@ -148,7 +149,7 @@ def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_
     starts = {r["_table"]: (r["_start"], r["_count"]) for r in positioned.groupBy("_table").agg(
         F.min("_position").alias("_start"), F.count(F.lit(1)).alias("_count")).collect()}
     new_max = dict(offsets)
-    writes = []
+    added = {}
     for name in DIMENSIONS:
         start, count = starts.get(name, (None, 0))
         if not count:
@@ -157,32 +158,86 @@ def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_
             "_id", F.col("_position") - F.lit(start) + F.lit(offsets[name] + 1))
         # Size the append by its known row count, so a small daily batch adds one file, not many.
         numbered = numbered.coalesce(max(1, math.ceil(count / ROWS_PER_FILE)))
-        writes.append((star.conform(_dimension_rows(name, numbered, job_sites, gazetteer), name), name))
+        added[name] = star.conform(_dimension_rows(name, numbered, job_sites, gazetteer), name)
         new_max[name] = offsets[name] + count
-    # The appends are independent jobs; submitting them together lets Spark run them side by side.
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        list(pool.map(lambda w: w[0].write.mode("append").parquet(table_folder(warehouse, w[1])), writes))
+    return added, new_max, stored
+
+
+def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
+                      gazetteer: DataFrame, offsets: dict[str, int] | None = None) -> dict[str, int]:
+    """Append every dimension's unseen members; return each dimension's new maximum id."""
+    added, new_max, _ = new_members(spark, warehouse, rows, job_sites, gazetteer, offsets)
+    _run_together([lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()])
     return new_max
 
 
-def append_facts(spark: SparkSession, warehouse: str, rows: DataFrame) -> None:
-    """Resolve the rows' keys against the stored dimensions and append facts not stored yet."""
-    dimensions = {name: spark.read.parquet(table_folder(warehouse, name)) for name in DIMENSIONS}
+def _append(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_folder(warehouse, name))
+
+
+def _run_together(actions) -> None:
+    """Submit independent Spark jobs from several threads, so they run side by side."""
+    if not actions:
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
+def new_facts(spark: SparkSession, warehouse: str, rows: DataFrame, dimensions: dict[str, DataFrame],
+              days: list | None = None) -> DataFrame:
+    """Fact rows of ``rows`` resolved against ``dimensions``, minus facts already stored.
+
+    A batch's rows can only repeat facts of its own run dates, and the fact is
+    partitioned by run date, so only those partitions are read.  ``days`` are
+    the batch's run dates when the caller knows them.
+    """
     facts = star.fact_from_resolved(star.resolve_keys(rows, dimensions), keep_lineage=True)
     facts = star.conform(facts.withColumn("run_date", run_date(F.col("source_file"))), "fact_job_data")
     stored = read_stored(spark, warehouse, "fact_job_data")
-    if stored is not None:
-        # A batch's rows can only repeat facts of its own run dates; the fact is partitioned by
-        # run date, so only those partitions are read.
+    if stored is None:
+        return facts
+    if days is None:
         days = [r[0] for r in rows.select(run_date(F.col("source_file"))).distinct().collect()]
-        dated = [d for d in days if d is not None]
-        same_days = F.col("run_date").isin(dated) if dated else F.lit(False)
-        if None in days:
-            same_days = same_days | F.col("run_date").isNull()
-        facts = facts.join(stored.where(same_days).select("unique_id"), "unique_id", "left_anti")
-    facts.write.mode("append").partitionBy("run_date").parquet(table_folder(warehouse, "fact_job_data"))
+    dated = [d for d in days if d is not None]
+    same_days = F.col("run_date").isin(dated) if dated else F.lit(False)
+    if None in days:
+        same_days = same_days | F.col("run_date").isNull()
+    return facts.join(stored.where(same_days).select("unique_id"), "unique_id", "left_anti")
 
 
+def append_facts(spark: SparkSession, warehouse: str, rows: DataFrame, days: list | None = None) -> None:
+    """Resolve the rows' keys against the stored dimensions and append facts not stored yet."""
+    dimensions = {name: spark.read.parquet(table_folder(warehouse, name)) for name in DIMENSIONS}
+    _append(new_facts(spark, warehouse, rows, dimensions, days), warehouse, "fact_job_data", ("run_date",))
+
+
+def load_rows(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
+              gazetteer: DataFrame, offsets: dict[str, int] | None = None, days: list | None = None,
+              after_dimensions=None) -> dict[str, int]:
+    """Load distinct rows (with order key and copies): dimension upserts and fact append.
+
+    The facts are resolved against the stored dimensions plus the new members,
+    so the seven dimension appends and the fact append run as concurrent jobs.
+    Numbering is deterministic, so a load that fails part-way and is run again
+    gives every member the same id.  ``after_dimensions`` is called between
+    numbering and writing (it lets a caller stop a load there on purpose).
+    """
+    added, new_max, stored = new_members(spark, warehouse, rows, job_sites, gazetteer, offsets)
+    resolved = {}
+    for name in DIMENSIONS:
+        parts = [df for df in (stored[name], added.get(name)) if df is not None]
+        resolved[name] = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    facts = new_facts(spark, warehouse, rows, resolved, days)
+    if after_dimensions is not None:
+        after_dimensions()
+    actions = [lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()]
+    actions.append(lambda: _append(facts, warehouse, "fact_job_data", ("run_date",)))
+    _run_together(actions)
+    return new_max
 
 
 def write_star(spark: SparkSession, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame,
@@ -198,6 +253,5 @@ def write_star(spark: SparkSession, landing: DataFrame, job_sites: DataFrame, ga
     star.landing_rows(landing).write.mode("errorifexists").parquet(folders["land_job_data"])
     land = spark.read.parquet(folders["land_job_data"])
     rows = star.distinct_rows(land, job_sites).checkpoint(eager=True)
-    upsert_dimensions(spark, path, rows, job_sites, gazetteer)
-    append_facts(spark, path, rows)
+    load_rows(spark, path, rows, job_sites, gazetteer)
     return folders

@@ -33,7 +33,7 @@ from jobstar.functions.urls import run_date
 from jobstar.operators import checks
 from jobstar.plans import star, views
 from jobstar.plans.members import (
-    DIMENSIONS, append_facts, read_stored, table_folder, upsert_dimensions, write_star,
+    load_rows, read_stored, table_folder, write_star,
 )
 from jobstar.schemas import LINEAGE, POSTING_FIELDS, WAREHOUSE_SCHEMAS
 
@@ -62,12 +62,13 @@ def replace_landing(spark: SparkSession, warehouse: str, batch: DataFrame) -> Da
 
 def load_batch(spark: SparkSession, warehouse: str, batch: DataFrame, job_sites: DataFrame,
                gazetteer: DataFrame, batch_name: str, stop_after: int | None = None,
-               offsets: dict[str, int] | None = None) -> dict[str, int]:
+               offsets: dict[str, int] | None = None, days: list | None = None) -> dict[str, int]:
     """Load one batch of landing rows (markers already NULL, lineage present).
 
-    ``offsets`` are the dimensions' stored maximum ids if known; the new
-    maxima are returned.  ``stop_after`` stops after that many table writes
-    (to exercise resuming).
+    ``offsets`` are the dimensions' stored maximum ids and ``days`` the batch's
+    run dates, if known; the new maximum ids are returned.  ``stop_after``
+    stops after that many steps (1: landing replaced, 2: members numbered,
+    3: tables appended) to exercise resuming.
     """
     steps = 0
 
@@ -75,14 +76,12 @@ def load_batch(spark: SparkSession, warehouse: str, batch: DataFrame, job_sites:
         nonlocal steps
         steps += 1
         if stop_after is not None and steps >= stop_after:
-            raise LoadInterrupted(f"stopped after {steps} writes of batch {batch_name}")
+            raise LoadInterrupted(f"stopped after step {steps} of batch {batch_name}")
 
     land = replace_landing(spark, warehouse, batch)
     step()
-    rows = star.distinct_rows(land, job_sites)
-    new_max = upsert_dimensions(spark, warehouse, rows, job_sites, gazetteer, offsets)
-    step()
-    append_facts(spark, warehouse, rows)
+    rows = star.distinct_rows(land, job_sites).checkpoint(eager=True)
+    new_max = load_rows(spark, warehouse, rows, job_sites, gazetteer, offsets, days, after_dimensions=step)
     step()
     spark.createDataFrame([(batch_name,)], "batch string").write.mode("append").parquet(
         table_folder(warehouse, LOG))
@@ -145,5 +144,5 @@ def incremental_load(spark: SparkSession, warehouse: str, landing: DataFrame, jo
             batch = staged.where(F.col("_run_date") == F.lit(day))
         stop = stop_at[1] if stop_at and stop_at[0] == index else None
         offsets = load_batch(spark, warehouse, batch.drop("_run_date"), job_sites, gazetteer, name, stop,
-                             offsets)
+                             offsets, days=[day])
     return spark.read.parquet(table_folder(warehouse, "fact_job_data")).select(*star.FACT_JOB_DATA.fieldNames())
