@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobstar.functions.missing import markers_sql_list
 from jobstar.plans import members, star
@@ -51,12 +50,6 @@ def warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_warehouse_table(spark, root, name) for name in WAREHOUSE_SCHEMAS}
 
 
-def run_date_before(col_source_file, cutoff: str):
-    """Rows whose run date (from the object key) is before ``cutoff`` (YYYY-MM-DD)."""
-    from jobstar.functions.urls import run_date
-    return run_date(col_source_file) < F.lit(cutoff).cast("date")
-
-
 # DuckDB texts shared by the reference SQL of many jobs.  LANDING_SQL converts the
 # missing markers of the eight posting fields to NULL and keeps lineage; ORDERED_SQL
 # adds the first-appearance order key (run date, site rank with unlisted sites last).

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing
 from jobstar.jobs.field_jobs import SALARY_MAX_EXPR_SQL, SALARY_MIN_EXPR_SQL
-from jobstar.operators import analytics
+from jobstar.operators import analytics, components, learning, similarity
 
 _log = logging.getLogger(__name__)
 
@@ -127,8 +127,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting URLs grouped into reposts of the same job (connected components)."""
-    from jobstar.operators.components import posting_clusters as clusters
-    return clusters(landing(spark, data_dir))
+    return components.posting_clusters(landing(spark, data_dir))
 
 
 POSTING_CLUSTERS_SQL = f"""
@@ -149,21 +148,18 @@ SELECT url AS job_url, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_
 
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different descriptions whose 5-word shingle sets have Jaccard similarity >= 0.7."""
-    from jobstar.operators.similarity import near_duplicates
-    return near_duplicates(landing(spark, data_dir))
+    return similarity.near_duplicates(landing(spark, data_dir))
 
 
 def predict_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned yearly salary for every posting that states none (held-out error is logged)."""
-    from jobstar.operators.learning import predict_missing_salary as predict
-    predicted, metrics = predict(landing(spark, data_dir))
+    predicted, metrics = learning.predict_missing_salary(landing(spark, data_dir))
     _log.info("predict_missing_salary held-out metrics: %s", metrics)
     return predicted
 
 
 def classify_role_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """A role category for every posting, learned from its description (held-out accuracy is logged)."""
-    from jobstar.operators.learning import classify_role_from_description as classify
-    predicted, metrics = classify(landing(spark, data_dir))
+    predicted, metrics = learning.classify_role_from_description(landing(spark, data_dir))
     _log.info("classify_role_from_description held-out metrics: %s", metrics)
     return predicted
