@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from jobstar.schemas import LANDING
 from jobstar.session import work_path
@@ -92,3 +93,16 @@ def test_partitioned_rewrite_replaces_only_its_folders(spark):
     files.write_partitioned(files.with_landing_partitions(second), path)
     got = sorted((r.job_title, r.day) for r in spark.read.parquet(path).collect())
     assert got == [("a", 1), ("c", 2)]
+
+
+def test_read_objects_from_a_raw_zone(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("raw zone (1)"))
+    for key, body in DROPS:
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as handle:
+            handle.write(body)
+    listed = objects.read_objects(spark, root)
+    assert sorted(r.object_key for r in listed.collect()) == sorted(k for k, _ in DROPS)
+    parsed = csv_landing.read_landing_csv(listed).collect()
+    assert len(parsed) == 4
