@@ -195,7 +195,8 @@ def new_facts(spark: SparkSession, warehouse: str, rows: DataFrame, dimensions:
     partitioned by run date, so only those partitions are read.  ``days`` are
     the batch's run dates when the caller knows them.
     """
-    facts = star.fact_from_resolved(star.resolve_keys(rows, dimensions), keep_lineage=True)
+    facts = star.fact_from_resolved(star.resolve_keys(rows, dimensions), keep_lineage=True,
+                                    large_groups=star.has_large_copy_groups(rows))
     facts = star.conform(facts.withColumn("run_date", run_date(F.col("source_file"))), "fact_job_data")
     stored = read_stored(spark, warehouse, "fact_job_data")
     if stored is None:

@@ -73,16 +73,25 @@ def resolve_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
     return r
 
 
-def expand_copies(rows: DataFrame, copies_col: str = "_copies",
-                  occurrence_col: str = "_occurrence") -> DataFrame:
+def has_large_copy_groups(rows: DataFrame, copies_col: str = "_copies") -> bool:
+    """Whether any row stands for more than ``COPY_CHUNK`` copies (one cheap probe)."""
+    return bool(rows.where(F.col(copies_col) > COPY_CHUNK).limit(1).count())
+
+
+def expand_copies(rows: DataFrame, copies_col: str = "_copies", occurrence_col: str = "_occurrence",
+                  large_groups: bool = True) -> DataFrame:
     """Repeat each row ``copies`` times with occurrence 1..copies.
 
     Small groups expand in place; a group above ``COPY_CHUNK`` copies is cut
-    into chunks that are shuffled to different tasks before expanding.
+    into chunks that are shuffled to different tasks before expanding.  With
+    ``large_groups`` false (known from ``has_large_copy_groups``) only the
+    in-place branch is planned.
     """
     copies = F.col(copies_col)
     small = rows.where(copies <= COPY_CHUNK).withColumn(
         occurrence_col, F.explode(F.sequence(F.lit(1).cast("bigint"), copies.cast("bigint"))))
+    if not large_groups:
+        return small
     chunked = (rows.where(copies > COPY_CHUNK)
                .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                           ((copies - 1) / COPY_CHUNK).cast("bigint"))))
@@ -99,10 +108,10 @@ def fact_identity(source_file: Column, line_no: Column, occurrence: Column) -> C
                                           line_no.cast("string"), occurrence.cast("string")))
 
 
-def fact_from_resolved(resolved: DataFrame, keep_lineage: bool = False) -> DataFrame:
+def fact_from_resolved(resolved: DataFrame, keep_lineage: bool = False, large_groups: bool = True) -> DataFrame:
     """The 15 fact columns from resolved rows (with ``_copies``); optionally keep lineage."""
     salary = F.col("salary_range")
-    expanded = expand_copies(resolved)
+    expanded = expand_copies(resolved, large_groups=large_groups)
     columns = [
         fact_identity(F.col("source_file"), F.col("line_no"), F.col("_occurrence")).alias("unique_id"),
         "date_uuid", "job_title_id", "company_name_id", "location_id", "job_url_id",
