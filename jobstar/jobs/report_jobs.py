@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing
+from jobstar.jobs.common import LANDING_SQL, ORDERED_SQL, TIMESTAMP_SQL, landing, ordered_rows, source
 from jobstar.jobs.field_jobs import SALARY_MAX_EXPR_SQL, SALARY_MIN_EXPR_SQL
-from jobstar.operators import analytics, components, learning, similarity
+from jobstar.operators import analytics, components, extract, learning, similarity
 
 _log = logging.getLogger(__name__)
 
@@ -163,3 +163,31 @@ def classify_role_from_description(spark: SparkSession, data_dir: str) -> DataFr
     predicted, metrics = learning.classify_role_from_description(landing(spark, data_dir))
     _log.info("classify_role_from_description held-out metrics: %s", metrics)
     return predicted
+
+
+def site_extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: detail captures and the share of each extracted field that was not found."""
+    details = source(spark, data_dir, "detail_pages")
+    fields = extract.extract_fields(details, source(spark, data_dir, "site_rules"))
+    return analytics.site_extraction_health(details, fields)
+
+
+def dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New members each run date brought to each dimension (first appearances per day)."""
+    return analytics.dimension_growth(ordered_rows(spark, data_dir))
+
+
+def _first_days_sql(dimension: str, value: str) -> str:
+    return (f"SELECT '{dimension}' AS dimension, run_date FROM (SELECT {value} AS v, min(run_date) AS run_date "
+            f"FROM ({ORDERED_SQL}) GROUP BY v)")
+
+
+DIMENSION_GROWTH_SQL = "SELECT dimension, run_date, count(*) AS new_members FROM (" + " UNION ALL ".join([
+    _first_days_sql("dim_company", "company_name"),
+    _first_days_sql("dim_job_title", "job_title"),
+    _first_days_sql("dim_description", "job_description"),
+    _first_days_sql("dim_job_url", "job_url"),
+    _first_days_sql("dim_location", "location"),
+    _first_days_sql("dim_date", TIMESTAMP_SQL.format(t="date_extracted")),
+    _first_days_sql("dim_website", "website_name"),
+]) + ") GROUP BY dimension, run_date"

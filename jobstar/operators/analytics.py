@@ -18,6 +18,7 @@ from jobstar.functions import salary as sal
 from jobstar.functions.text import canonical_title
 from jobstar.functions.urls import run_date
 from jobstar.operators.ordering import with_previous
+from jobstar.plans.members import batch_members
 from jobstar.plans.views import ROLES
 from jobstar.schemas import LISTING_COLUMNS
 
@@ -134,3 +135,27 @@ def approx_salary_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFram
     return valued.groupBy("role").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "role", "n", F.col("_q")[0].cast(sal.SALARY_TYPE).alias("p50"),
         F.col("_q")[1].cast(sal.SALARY_TYPE).alias("p90"))
+
+
+def site_extraction_health(detail_pages: DataFrame, fields: DataFrame,
+                           field_names=("job_title", "company_name", "location", "salary_range",
+                                        "job_description")) -> DataFrame:
+    """Per site: captures, and for each extracted field the share of captures where it was not found.
+
+    A share that jumps for one site usually means its page layout changed.
+    """
+    joined = detail_pages.select("capture_id", "site").join(fields, "capture_id")
+    shares = [F.avg(F.coalesce((F.col(f) == "N/A").cast("double"), F.lit(1.0))).alias(f"{f}_missing_share")
+              for f in field_names]
+    return joined.groupBy("site").agg(F.count(F.lit(1)).alias("captures"), *shares)
+
+
+def dimension_growth(rows: DataFrame) -> DataFrame:
+    """New members per dimension and run date: how many values each run date introduced first.
+
+    ``rows`` are distinct landing rows with the first-appearance order key.
+    """
+    members = batch_members(rows)
+    first_day = F.col("_first._run_date_key")
+    return (members.groupBy(F.col("_table").alias("dimension"), first_day.alias("run_date"))
+            .agg(F.count(F.lit(1)).alias("new_members")))

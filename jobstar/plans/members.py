@@ -70,7 +70,7 @@ def _batch_value(table: str, value_col: str) -> Column:
     return F.col(value_col)
 
 
-def _batch_members(rows: DataFrame) -> DataFrame:
+def batch_members(rows: DataFrame) -> DataFrame:
     """(_table, _key, _value, _first): every dimension's members of the batch, in one aggregation."""
     tagged = F.array(*[
         F.struct(F.lit(name).alias("_table"),
@@ -138,7 +138,7 @@ def new_members(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites:
     """
     stored = {name: read_stored(spark, warehouse, name) for name in DIMENSIONS}
     offsets = _stored_max(stored) if offsets is None else offsets
-    unseen = _batch_members(rows)
+    unseen = batch_members(rows)
     known = _stored_keys(stored)
     if known is not None:
         unseen = unseen.join(known, (unseen["_table"] == known["_stored_table"])
