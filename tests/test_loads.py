@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from jobstar.plans import members, warehouse
+from jobstar.plans import members, views, warehouse
 from jobstar.schemas import LANDING
 from jobstar.session import work_path
 
@@ -83,5 +83,9 @@ def test_first_load_writes_checks_and_refuses_to_replace(spark, inputs):
     assert counts["fact_job_data"] == len(ROWS) and counts["dim_company"] == 4
     assert {r[0] for r in spark.table("data_engineering_jobs").select("job_title").collect()} == {
         "Data Engineer", "Cloud Data Engineer"}
+    tables = warehouse.stored_tables(spark, path)
+    api = views.role_listings(tables, "Data Engineer")
+    sql = spark.table("data_engineering_jobs")
+    assert api.exceptAll(sql).count() == 0 and sql.exceptAll(api).count() == 0
     with pytest.raises(warehouse.WarehouseExists):
         warehouse.first_load(spark, path, landing, sites, gazetteer)
