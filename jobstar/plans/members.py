@@ -102,15 +102,20 @@ def _stored_max(tables: dict[str, DataFrame | None]) -> dict[str, int]:
     return {name: found.get(name, 0) for name in DIMENSIONS}
 
 
-_best_cache: dict[int, DataFrame] = {}
+_best_cache: dict[int, tuple[DataFrame, DataFrame]] = {}
 
 
 def _best_places(gazetteer: DataFrame) -> DataFrame:
-    """The gazetteer's best entry per place, computed once per gazetteer DataFrame."""
-    key = id(gazetteer)
-    if key not in _best_cache:
-        _best_cache[key] = dims.best_gazetteer_entries(gazetteer).checkpoint(eager=True)
-    return _best_cache[key]
+    """The gazetteer's best entry per place, computed once per gazetteer DataFrame.
+
+    The cache keeps the gazetteer itself and checks identity, so a reused
+    object id can never return another gazetteer's entries.
+    """
+    cached = _best_cache.get(id(gazetteer))
+    if cached is None or cached[0] is not gazetteer:
+        cached = (gazetteer, dims.best_gazetteer_entries(gazetteer).checkpoint(eager=True))
+        _best_cache[id(gazetteer)] = cached
+    return cached[1]
 
 
 def _dimension_rows(table: str, numbered: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
