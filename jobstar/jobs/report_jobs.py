@@ -191,3 +191,18 @@ DIMENSION_GROWTH_SQL = "SELECT dimension, run_date, count(*) AS new_members FROM
     _first_days_sql("dim_date", TIMESTAMP_SQL.format(t="date_extracted")),
     _first_days_sql("dim_website", "website_name"),
 ]) + ") GROUP BY dimension, run_date"
+
+
+def stale_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings not sighted in at least 14 of their site's later run dates (likely taken down)."""
+    return analytics.stale_postings(landing(spark, data_dir))
+
+
+STALE_POSTINGS_SQL = f"""
+WITH s AS (SELECT * FROM ({_SIGHTINGS_SQL}) WHERE job_url IS NOT NULL AND run_date IS NOT NULL),
+last AS (SELECT website_name, job_url, max(run_date) AS last_run FROM s GROUP BY website_name, job_url),
+runs AS (SELECT DISTINCT website_name, run_date FROM s)
+SELECT l.website_name, l.job_url, l.last_run, count(r.run_date) AS missed_runs
+FROM last l LEFT JOIN runs r ON l.website_name IS NOT DISTINCT FROM r.website_name AND r.run_date > l.last_run
+GROUP BY l.website_name, l.job_url, l.last_run HAVING count(r.run_date) >= 14
+"""

@@ -159,3 +159,25 @@ def dimension_growth(rows: DataFrame) -> DataFrame:
     first_day = F.col("_first._run_date_key")
     return (members.groupBy(F.col("_table").alias("dimension"), first_day.alias("run_date"))
             .agg(F.count(F.lit(1)).alias("new_members")))
+
+
+def stale_postings(rows: DataFrame, min_missed_runs: int = 14) -> DataFrame:
+    """Postings whose last sighting is followed by at least ``min_missed_runs`` later run dates.
+
+    A posting that stops appearing in a site's runs has usually been taken down.
+    Run dates are counted per site, so a quiet site does not make its postings stale.
+    """
+    s = sightings(rows).where(F.col("job_url").isNotNull() & F.col("run_date").isNotNull())
+    last = s.groupBy("website_name", "job_url").agg(F.max("run_date").alias("last_run"))
+    # Each site's run dates, numbered in order: one row per site and day, so a small table.
+    runs = s.select("website_name", "run_date").distinct()
+    by_site = Window.partitionBy("website_name")
+    numbered = runs.select(
+        F.col("website_name").alias("_run_site"), F.col("run_date").alias("_run"),
+        F.row_number().over(by_site.orderBy("run_date")).alias("_position"),
+        F.count(F.lit(1)).over(by_site).alias("_site_runs"))
+    later = (last.join(numbered, F.col("website_name").eqNullSafe(F.col("_run_site"))
+                       & (F.col("last_run") == F.col("_run")))
+             .select("website_name", "job_url", "last_run",
+                     (F.col("_site_runs") - F.col("_position")).alias("missed_runs")))
+    return later.where(F.col("missed_runs") >= min_missed_runs)
