@@ -221,6 +221,25 @@ def append_facts(spark: SparkSession, warehouse: str, rows: DataFrame, days: lis
     _append(new_facts(spark, warehouse, rows, dimensions, days), warehouse, "fact_job_data", ("run_date",))
 
 
+def _spread_over_days(facts: DataFrame, rows: DataFrame, days: list | None) -> DataFrame:
+    """Arrange facts of a multi-day load so each run-date folder gets few, well-filled files.
+
+    Without this every task would write a small file into every day's folder.
+    Rows of one day are spread over enough tasks for about ``ROWS_PER_FILE``
+    rows per file, so a large day is still written in parallel.  A single-day
+    batch already writes one folder and is left as it is.
+    """
+    if days is not None and len(days) <= 1:
+        return facts
+    stats = rows.agg(F.sum("_copies").alias("rows"),
+                     F.countDistinct(run_date(F.col("source_file"))).alias("days")).first()
+    total, day_count = int(stats["rows"] or 0), max(1, int(stats["days"] or 0))
+    if day_count <= 1:
+        return facts
+    spread = max(1, math.ceil(total / day_count / ROWS_PER_FILE))
+    return facts.repartition("run_date", F.pmod(F.xxhash64("unique_id"), F.lit(spread)))
+
+
 def load_rows(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
               gazetteer: DataFrame, offsets: dict[str, int] | None = None, days: list | None = None,
               after_dimensions=None) -> dict[str, int]:
@@ -237,7 +256,7 @@ def load_rows(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: D
     for name in DIMENSIONS:
         parts = [df for df in (stored[name], added.get(name)) if df is not None]
         resolved[name] = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    facts = new_facts(spark, warehouse, rows, resolved, days)
+    facts = _spread_over_days(new_facts(spark, warehouse, rows, resolved, days), rows, days)
     if after_dimensions is not None:
         after_dimensions()
     actions = [lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()]
