@@ -86,7 +86,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     parts = F.transform(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size"))),
                         lambda i: F.least("_size", F.col("_taken") - i * F.col("_size")))
     drawn = documents.join(taken.where("_taken > 0"), "doc_id").withColumn("_words", F.explode(parts))
-    start = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _words, '}'), 0)")
+    start = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _words, '}+'), 0)")
     text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
     out = drawn.withColumn("text", text)
     if "n_chars" in documents.columns:
