@@ -24,6 +24,8 @@ from jobstar.llm.tokens import encoder
 
 #: Ids after which a group ends, with the document that holds the last of them, and ids in a block.
 GROUP_IDS, BLOCK_IDS = 1 << 22, 1 << 19
+#: Documents that are tokenized together.
+BATCH_ROWS = 1000
 #: Coders of a block, and turns between checkpoints.
 LANES, STEPS = 1024, 128
 #: A group's frequencies are scaled to make this power of two together.
@@ -137,8 +139,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             return pa.RecordBatch.from_pylist([{"part": part, "number": number} | coded_group(doc_ids, lengths, np.concatenate(held))], GROUP)
 
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
                 ids, places = encoder(tokenizer).encode(batch["text"].cast(pa.large_string()))
                 for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
                     held.append(np.append(ids[places[i]:places[i + 1]], np.uint32(end_id)))

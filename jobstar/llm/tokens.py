@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-#: Pieces that a worker remembers.
-REMEMBERED = 400_000
+#: Pieces that a worker remembers from its last texts, and as many from those before.
+REMEMBERED = 300_000
+#: Pieces that the tokenizer gets as one text, a line each, which costs it less than a text each.
+LINES = 64
 
 
 def byte_class(characters: bytes) -> np.ndarray:
@@ -57,15 +60,37 @@ class Encoder:
         self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                        and not before.get("add_prefix_space") and parts["normalizer"] is None)
         self.known: dict[bytes, bytes] = {}
+        self.known_before: dict[bytes, bytes] = {}
+        self.line_end = self.ids_one_by_one([b"\n"])[0]
+
+    def ids_one_by_one(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text, as the bytes of 32-bit numbers."""
+        encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces.  Those without a line end share texts, since a line end is always split off and has one id."""
+        lines = [p for p in pieces if b"\n" not in p] if self.splits and len(self.line_end) == 4 else []
+        end = int.from_bytes(self.line_end, "little")
+        for first in range(0, len(lines), LINES * LINES):
+            some = lines[first:first + LINES * LINES]
+            joined = b"".join(self.ids_one_by_one([b"\n".join([*some[i:i + LINES], b""]) for i in range(0, len(some), LINES)]))
+            ends = (np.flatnonzero(np.frombuffer(joined, "<u4") == end) * 4).tolist()
+            self.known.update((p, joined[a:b]) for p, a, b in zip(some, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
+        others = [p for p in pieces if b"\n" in p] if lines else [p for p in pieces if p not in self.known]
+        self.known.update(zip(others, self.ids_one_by_one(others), strict=True))
 
     def ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece, as the bytes of 32-bit numbers."""
+        """Ids of each distinct piece, from memory where possible."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded, strict=True))
-        return [self.known[p] for p in pieces]
+            self.known, self.known_before = {}, self.known
+        known, before = self.known, self.known_before
+        new = [p for p in pieces if p not in known]
+        if before:
+            known.update((p, before[p]) for p in new if p in before)
+            new = [p for p in new if p not in before]
+        self.learn(new)
+        return [known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch of texts (large_string), and where each text's ids start and the last ones end."""
@@ -83,9 +108,10 @@ class Encoder:
         distinct = self.ids_of(pieces.dictionary.to_pylist())
         lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
         codes = pieces.indices.to_numpy()
-        ends = np.cumsum(lengths[codes])
-        shift = (np.cumsum(lengths) - lengths)[codes] - (ends - lengths[codes])
-        flat = np.frombuffer(b"".join(distinct), "<u4")[np.arange(ends[-1]) + np.repeat(shift, lengths[codes])]
+        taken = lengths[codes]
+        ends = np.cumsum(taken)
+        shift = (np.cumsum(lengths) - lengths)[codes] - (ends - taken)
+        flat = np.frombuffer(b"".join(distinct), "<u4")[np.arange(ends[-1]) + np.repeat(shift, taken)]
         return flat, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
 
