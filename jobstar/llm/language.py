@@ -40,7 +40,7 @@ def codewords(languages: int) -> np.ndarray:
     """A row of -1 and 1 for each language: all ways to split up to 6 languages in two, else random ones."""
     if languages <= 6:
         splits = [(1, *bits) for bits in product((1, -1), repeat=max(0, languages - 1)) if -1 in bits]
-        return np.array(splits, np.float32).reshape(-1, languages).T
+        return np.array(splits, np.float32).reshape(len(splits), languages).T
     draw = np.random.default_rng(0)
     return np.where(np.argsort(draw.random((16 + 4 * languages.bit_length(), languages)), axis=1) < languages // 2, 1, -1).astype(np.float32).T
 

@@ -41,7 +41,7 @@ def passes_mod_97(account: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 65, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.split(moved, "(?!^|$)"), F.lit(0), add) == 1
 
 
 @dataclass(frozen=True)
