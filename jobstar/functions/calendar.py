@@ -24,7 +24,7 @@ def date_parts(ts: Column) -> dict[str, Column]:
         "month": F.month(ts),
         "day": F.dayofmonth(ts),
         "date": F.to_date(ts),
-        "timestamp": F.date_format(ts, "HH:mm:ss"),
+        "timestamp": F.substring(ts.cast("string"), 12, 8),  # as written, whatever the session's time zone
         "quarter": F.quarter(ts),
         "day_of_week": F.date_format(ts, "EEEE"),
         "month_name": F.date_format(ts, "MMMM"),

@@ -9,7 +9,7 @@ from jobstar.functions import calendar as cal
 from jobstar.functions import salary as sal
 from jobstar.functions.missing import markers_sql_list, normalize_missing as convert_markers
 from jobstar.functions.urls import site_from_url as site_of_url
-from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing, source
+from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, source
 from jobstar.schemas import LINEAGE, POSTING_FIELDS
 
 
@@ -167,13 +167,13 @@ def row_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site name of each distinct non-NULL posting URL."""
-    urls = landing(spark, data_dir).select("job_url").where(F.col("job_url").isNotNull()).distinct()
+    urls = _raw(spark, data_dir).select("job_url").where(F.col("job_url").isNotNull()).distinct()
     return urls.select("job_url", site_of_url(F.col("job_url")).alias("site"))
 
 
-SITE_FROM_URL_SQL = f"""
+SITE_FROM_URL_SQL = """
 SELECT job_url, nullif(regexp_extract(job_url, '\\.([^.]+)\\.', 1), '') AS site
-FROM (SELECT DISTINCT job_url FROM ({LANDING_SQL}) WHERE job_url IS NOT NULL)
+FROM (SELECT DISTINCT job_url FROM landing_postings WHERE job_url IS NOT NULL)
 """
 
 

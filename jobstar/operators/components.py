@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from jobstar.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label): ``edges`` has (node, group); every node of ``nodes`` (column node) appears once.
 
     A node's label is the smallest node of its component.
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "group").distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_min = (edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("group_label")))
         via_groups = (edges.join(group_min, "group").groupBy("node")
                       .agg(F.min("group_label").alias("via_group")))
@@ -49,7 +49,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def posting_clusters(rows: DataFrame) -> DataFrame:

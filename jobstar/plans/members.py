@@ -51,7 +51,9 @@ def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | N
     """A stored warehouse table, or None when it does not exist yet."""
     try:
         return spark.read.parquet(table_folder(warehouse, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -172,7 +174,7 @@ def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_
                       gazetteer: DataFrame, offsets: dict[str, int] | None = None) -> dict[str, int]:
     """Append every dimension's unseen members; return each dimension's new maximum id."""
     added, new_max, _ = new_members(spark, warehouse, rows, job_sites, gazetteer, offsets)
-    _run_together([lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()])
+    run_together([lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()])
     return new_max
 
 
@@ -183,7 +185,7 @@ def _append(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str, .
     writer.parquet(table_folder(warehouse, name))
 
 
-def _run_together(actions) -> None:
+def run_together(actions) -> None:
     """Submit independent Spark jobs from several threads, so they run side by side."""
     if not actions:
         return
@@ -261,7 +263,7 @@ def load_rows(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: D
         after_dimensions()
     actions = [lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()]
     actions.append(lambda: _append(facts, warehouse, "fact_job_data", ("run_date",)))
-    _run_together(actions)
+    run_together(actions)
     return new_max
 
 

@@ -26,6 +26,8 @@ is finished by running it again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ from jobstar.functions.urls import run_date
 from jobstar.operators import checks
 from jobstar.plans import star, views
 from jobstar.plans.members import (
-    load_rows, read_stored, table_folder, write_star,
+    DIMENSIONS, load_rows, new_facts, new_members, read_stored, run_together, table_folder, write_star,
 )
 from jobstar.schemas import LINEAGE, POSTING_FIELDS, WAREHOUSE_SCHEMAS
+from jobstar.session import work_path
 
 LOG = "_load_log"
 
@@ -124,25 +127,76 @@ def staged_batches(spark: SparkSession, landing: DataFrame, staging: str) -> tup
     return staged, days
 
 
+def prepare_pending(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame,
+                    gazetteer: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """New members by dimension and new facts of all pending batches, staged outside the warehouse.
+
+    Ids follow first appearance, which starts with the run date, so numbering
+    all batches in one pass gives the ids that loading them one by one would.
+    """
+    rows = star.distinct_rows(landing, job_sites).checkpoint(eager=True)
+    added, _, stored = new_members(spark, warehouse, rows, job_sites, gazetteer)
+    root = work_path(spark, "pending")
+
+    def staged(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    added = {name: staged(df, name) for name, df in added.items()}
+    dimensions = {}
+    for name in DIMENSIONS:
+        parts = [df for df in (stored[name], added.get(name)) if df is not None]
+        dimensions[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return added, staged(new_facts(spark, warehouse, rows, dimensions), "fact_job_data", "run_date")
+
+
+def commit_day(spark: SparkSession, warehouse: str, day, landing: DataFrame, members: dict[str, DataFrame],
+               facts: DataFrame, stop_after: int | None = None) -> None:
+    """Write one run date: its landing rows replace the last ones, then members, facts and the log entry follow.
+
+    Facts are written after the members that they refer to.  ``stop_after``
+    stops after that many of these steps, to exercise resuming.
+    """
+    append = [lambda df=df, name=name: df.coalesce(1).write.mode("append").parquet(table_folder(warehouse, name))
+              for name, df in members.items()]
+    steps = [
+        lambda: landing.select(*POSTING_FIELDS, *LINEAGE).write.mode("overwrite").parquet(
+            table_folder(warehouse, "land_job_data")),
+        lambda: run_together(append),
+        lambda: facts.write.mode("append").partitionBy("run_date").parquet(table_folder(warehouse, "fact_job_data")),
+        lambda: spark.range(1).select(F.lit(str(day)).alias("batch")).coalesce(1).write.mode("append").parquet(
+            table_folder(warehouse, LOG)),
+    ]
+    for number, step in enumerate(steps, start=1):
+        step()
+        if number == stop_after:
+            raise LoadInterrupted(f"stopped after step {number} of batch {day}")
+
+
 def incremental_load(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame,
                      gazetteer: DataFrame, staging: str, stop_at: tuple[int, int] | None = None) -> DataFrame:
     """Load landing rows one run date at a time, skipping batches already loaded.
 
-    ``stop_at`` = (batch index, write count) interrupts the load on purpose.
-    Returns the final fact table.
+    Members are numbered and facts resolved for all pending run dates at once;
+    then each run date is committed by itself, in order.  ``stop_at`` =
+    (batch index, step) interrupts the load on purpose.  Returns the final fact table.
     """
     staged, days = staged_batches(spark, landing, staging)
     done = loaded_batches(spark, warehouse)
-    offsets = None
-    for index, day in enumerate(days):
-        name = str(day)
-        if name in done:
-            continue
-        if day is None:
-            batch = staged.where(F.col("_run_date").isNull())
-        else:
-            batch = staged.where(F.col("_run_date") == F.lit(day))
-        stop = stop_at[1] if stop_at and stop_at[0] == index else None
-        offsets = load_batch(spark, warehouse, batch.drop("_run_date"), job_sites, gazetteer, name, stop,
-                             offsets, days=[day])
+    pending = [day for day in days if str(day) not in done]
+    if pending:
+        waiting = F.coalesce(F.col("_run_date").cast("string"), F.lit("None")).isin([str(day) for day in pending])
+        members, facts = prepare_pending(spark, warehouse, staged.where(waiting).drop("_run_date"), job_sites, gazetteer)
+        # A run date's new members are those between the highest ids that facts refer to before and on that date.
+        top = {r["run_date"]: r for r in facts.groupBy("run_date").agg(
+            *[F.max(DIMENSIONS[name][0]).alias(name) for name in DIMENSIONS]).collect()}
+        below = dict.fromkeys(DIMENSIONS, 0)
+        for day in pending:
+            highest = {name: max(below[name], top[day][name] or 0) if day in top else below[name] for name in DIMENSIONS}
+            new = {name: df.where(F.col(DIMENSIONS[name][0]).between(below[name] + 1, highest[name]))
+                   for name, df in members.items() if highest[name] > below[name]}
+            commit_day(spark, warehouse, day, staged.where(F.col("_run_date").eqNullSafe(F.lit(day))), new,
+                       facts.where(F.col("run_date").eqNullSafe(F.lit(day))),
+                       stop_at[1] if stop_at and stop_at[0] == days.index(day) else None)
+            below = highest
     return spark.read.parquet(table_folder(warehouse, "fact_job_data")).select(*star.FACT_JOB_DATA.fieldNames())

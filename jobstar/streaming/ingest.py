@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,13 +61,14 @@ def ingest_landing(spark: SparkSession, objects_source: str, objects_schema: Str
                    files_per_batch: int | None = 1) -> None:
     """Load CSV drops into the warehouse as they arrive, each micro-batch as one batch load.
 
-    Batch loads are idempotent and recorded in the load log by micro-batch
-    id, so a micro-batch replayed after a failure loads nothing twice.
+    Batch loads are idempotent and recorded in the load log by checkpoint and
+    micro-batch id, so a micro-batch replayed after a failure loads nothing
+    twice, and another stream into the same warehouse skips nothing.
     """
     objects = _files(spark, objects_source, objects_schema, files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        name = f"stream-{batch_id}"
+        name = f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
         if name in wh.loaded_batches(batch.sparkSession, warehouse):
             return
         parsed = csv_landing.parse_csv_objects(batch).checkpoint(eager=True)
