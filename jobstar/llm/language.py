@@ -125,7 +125,7 @@ def languages(documents: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """``documents``, all columns, without texts that have no letters or whose language stays ambiguous."""
+    """``documents``, all columns, without texts in no known language.  Ambiguous ones, such as mixed texts, stay."""
     columns = [F.col(f"_row.`{c}`").alias(c) for c in documents.columns]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), "doc_id", "text", "lang")
-    return with_language(rows, "_language").where(~F.col("_language.ambiguous")).select(columns)
+    return with_language(rows, "_language").where(F.col("_language.lang_pred") != UNKNOWN).select(columns)

@@ -56,6 +56,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return table.select("source", "source_no", "source_size", F.least(F.col("_most"), level * F.col("_weight")).alias("target"))
 
 
+def draw(seed: int) -> Column:
+    """A document's place in the random order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def placed_documents(documents: DataFrame, weights: Sequence[float], share: float, most: float, block_words: int, seed: int) -> DataFrame:
+    """Every document with its source's figures, ``passes`` over the source, and ``part``, the words taken after them."""
+    sized = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed).alias("draw")), "sizes")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    placed = running_total(
+        sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
+        "source_no", ["draw", "doc_id"], "size", "before")
+    words = F.least(quota(F.col("target"), block_words) * block_words, F.floor(most * F.col("source_size")))
+    passes = F.floor(words / F.greatest("source_size", F.lit(1)))
+    rest = words - passes * F.col("source_size")
+    return placed.withColumns({"passes": passes, "part": F.least("size", F.greatest(rest - F.col("before"), F.lit(0)))})
+
+
 def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2,
         block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every row of ``documents`` (doc_id, source, text).
@@ -63,32 +81,29 @@ def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     ``size`` is the document's words, ``target`` its source's share of the mix, ``taken`` the words the mix takes from the
     document, repeats counted.  An empty document gives none.  The same input and seed give the same mix.
     """
-    sized = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                    F.xxhash64(F.lit(seed), "doc_id", "text").alias("_draw")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    placed = running_total(
-        sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))),
-        "source_no", ["_draw", "doc_id"], "size", "_before")
-    words = F.least(quota(F.col("target"), block_words) * block_words, F.floor(most * F.col("source_size")))
-    passes = F.floor(words / F.greatest("source_size", F.lit(1)))
-    rest = words - passes * F.col("source_size")
-    return placed.select(
-        "doc_id", "size", "source_size", "target",
-        (passes * F.col("size") + F.least("size", F.greatest(rest - F.col("_before"), F.lit(0)))).cast("long").alias("taken"))
+    return placed_documents(documents, weights, share, most, block_words, seed).select(
+        "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size") + F.col("part")).cast("long").alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
-    """The mix itself, with the columns of ``documents``: a row per pass, the last cut where the source's quota ends.
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2,
+                    block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """The mix itself, with the columns of ``documents``: a row per pass, and one text per source cut where its quota ends.
 
-    ``settings`` are those of ``mix``.  Rows without a doc_id cannot be drawn and leave the mix, as do empty texts.
+    Texts without words leave the mix.  Whether a document is taken follows from its place in the random order and from where
+    the source's last pass ends, so the texts are joined to one row per source and need not be moved.
     """
-    taken = mix(documents, **settings).groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    parts = F.transform(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size"))),
-                        lambda i: F.least("_size", F.col("_taken") - i * F.col("_size")))
-    drawn = documents.join(taken.where("_taken > 0"), "doc_id").withColumn("_words", F.explode(parts))
+    placed = placed_documents(documents, weights, share, most, block_words, seed)
+    kept = F.when(F.col("part") < F.col("size"), F.col("part")).cast("long")  # NULL: the whole text
+    last = F.max(F.when(F.col("part") > 0, F.struct(F.struct("draw", "doc_id").alias("place"), kept.alias("kept")))).alias("_last")
+    ends = staged(placed.groupBy(F.col("source").alias("_source")).agg(F.max("passes").cast("int").alias("_passes"), last), "source-ends")
+    place = F.struct(draw(seed).alias("draw"), F.col("doc_id"))
+    whole, end = F.array(F.lit(None).cast("long")), F.col("_last.place")
+    parts = F.concat(F.flatten(F.array_repeat(whole, F.col("_passes"))),
+                     F.when(place < end, whole).when(place == end, F.array("_last.kept")).otherwise(F.slice(whole, 1, 0)))
+    drawn = (documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+             .join(ends, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_words", F.explode(parts)))
     start = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _words, '}+'), 0)")
-    text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
-    out = drawn.withColumn("text", text)
+    out = drawn.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(start))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out.select(documents.columns)
