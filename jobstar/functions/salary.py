@@ -43,6 +43,8 @@ HOUR_SINGLE = f"^£{_N} an hour\\z"
 DAY_RANGE_WHOLE = f"^£{_I} - £{_I} a day\\z"
 DAY_RANGE = f"^£{_N} - £{_N} a day\\z"
 DAY_SINGLE = f"^£{_N} a day\\z"
+MONTH_RANGE = f"^£{_N} - £{_N} a month\\z"
+MONTH_SINGLE = f"^£{_N} a month\\z"
 
 # Substrings that flag a position as full time, and as contract work (case-sensitive).
 FULL_TIME_WORDS = ("£", "permanent", "Permanent", "full-time", "Full-time")
@@ -77,6 +79,16 @@ def salary_max(col: Column) -> Column:
     ).cast(SALARY_TYPE)
 
 
+def monthly_min(col: Column) -> Column:
+    """Lower bound of a monthly salary text, which ``salary_min`` leaves out."""
+    return _group(col, MONTH_RANGE, 1)
+
+
+def monthly_max(col: Column) -> Column:
+    """Upper bound, or only amount, of a monthly salary text, which ``salary_max`` leaves out."""
+    return F.coalesce(_group(col, MONTH_RANGE, 2), _group(col, MONTH_SINGLE, 1))
+
+
 def _contains_any(col: Column, words) -> Column:
     test = None
     for word in words:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobstar.functions.missing import markers_sql_list
 from jobstar.plans import members, star
@@ -13,7 +15,7 @@ from jobstar.session import work_path
 from jobstar.sources.tables import read_source, read_warehouse_table
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], dict[str, str]] = {}
+_built: dict[tuple[str, str, str], dict[str, str]] = {}
 
 
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,14 +28,25 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.landing_rows(source(spark, data_dir, "landing_postings"))
 
 
-def ordered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct landing rows (one per lineage) with the first-appearance order key."""
-    return star.distinct_rows(landing(spark, data_dir), source(spark, data_dir, "job_sites"))
+def ordered_rows(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Distinct landing rows (one per lineage) with the first-appearance order key.
+
+    With ``fields``, only those posting fields (and the site name) are read.
+    """
+    return star.distinct_rows(landing(spark, data_dir), source(spark, data_dir, "job_sites"), fields or POSTING_FIELDS)
+
+
+def _files_stamp(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the files that a warehouse is built from: it changes when they do.  Reads no column."""
+    files = reduce(DataFrame.unionByName, [
+        source(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        for name in ("landing_postings", "job_sites", "gazetteer")]).distinct()
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
 
 
 def warehouse_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Folders of the warehouse built from ``data_dir``, building it once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Folders of the warehouse built from ``data_dir``, built once per session and state of its files."""
+    key = (spark.sparkContext.applicationId, data_dir, _files_stamp(spark, data_dir))
     with _lock:
         if key not in _built:
             path = work_path(spark, "warehouse")

@@ -24,7 +24,7 @@ BATCH_CUTOFF = "2025-01-01"
 
 def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company dimension: distinct names, NULL included, numbered densely by first appearance."""
-    return dims.build_dimension(ordered_rows(spark, data_dir), "company_name", "company_name_id")
+    return dims.build_dimension(ordered_rows(spark, data_dir, "company_name"), "company_name", "company_name_id")
 
 
 BUILD_DIMENSION_SQL = dimension_sql("company_name", "company_name_id")
@@ -32,7 +32,7 @@ BUILD_DIMENSION_SQL = dimension_sql("company_name", "company_name_id")
 
 def build_description_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description dimension; long texts are grouped and matched by their SHA-256."""
-    return dims.build_description_dimension(ordered_rows(spark, data_dir))
+    return dims.build_description_dimension(ordered_rows(spark, data_dir, "job_description"))
 
 
 BUILD_DESCRIPTION_DIMENSION_SQL = dimension_sql("job_description", "job_description_id")
@@ -40,12 +40,12 @@ BUILD_DESCRIPTION_DIMENSION_SQL = dimension_sql("job_description", "job_descript
 
 def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16-column date dimension over distinct parsed capture timestamps."""
-    return dims.build_date_dimension(ordered_rows(spark, data_dir))
+    return dims.build_date_dimension(ordered_rows(spark, data_dir, "date_extracted"))
 
 
 def build_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension with gazetteer coordinates."""
-    return dims.build_location_dimension(ordered_rows(spark, data_dir), source(spark, data_dir, "gazetteer"))
+    return dims.build_location_dimension(ordered_rows(spark, data_dir, "location"), source(spark, data_dir, "gazetteer"))
 
 
 _BEST_PLACE_SQL = r"""
@@ -68,7 +68,7 @@ LEFT JOIN ({_BEST_PLACE_SQL}) g ON {_PLACE_OF.format(c="d.location")} = g.place
 
 def build_website_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Website dimension with each listed site's base URL."""
-    return dims.build_website_dimension(ordered_rows(spark, data_dir), source(spark, data_dir, "job_sites"))
+    return dims.build_website_dimension(ordered_rows(spark, data_dir, "website_name"), source(spark, data_dir, "job_sites"))
 
 
 BUILD_WEBSITE_DIMENSION_SQL = f"""
@@ -274,7 +274,7 @@ CHECK_FOREIGN_KEYS_SQL = ("SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NUL
 # ---------------------------------------------------------------- key maintenance
 
 def _stored_and_batch(spark: SparkSession, data_dir: str):
-    rows = ordered_rows(spark, data_dir)
+    rows = ordered_rows(spark, data_dir, "company_name")
     before = run_date(F.col("source_file")) < F.lit(BATCH_CUTOFF).cast("date")
     stored_rows = rows.where(before)
     batch_rows = rows.where(~before | run_date(F.col("source_file")).isNull())

@@ -20,13 +20,13 @@ from jobstar.functions.urls import run_date
 from jobstar.operators.ordering import with_previous
 from jobstar.plans.members import batch_members
 from jobstar.plans.views import ROLES
-from jobstar.schemas import LISTING_COLUMNS
+from jobstar.schemas import LINEAGE, LISTING_COLUMNS
 
 
-def sightings(rows: DataFrame) -> DataFrame:
-    """One row per lineage, with the run date and the parsed capture stamp."""
+def sightings(rows: DataFrame, *fields: str) -> DataFrame:
+    """One row per lineage with the named fields, the run date and the parsed capture stamp."""
     # Rows with the same lineage are copies of one file line: whole-row distinct is a hash aggregate.
-    return rows.distinct().withColumns({
+    return rows.select(*fields, "date_extracted", *LINEAGE).distinct().withColumns({
         "run_date": run_date(F.col("source_file")),
         "stamp": cal.parse_timestamp(F.col("date_extracted")),
     })
@@ -34,7 +34,7 @@ def sightings(rows: DataFrame) -> DataFrame:
 
 def posting_sightings(rows: DataFrame) -> DataFrame:
     """Per posting URL: sightings, distinct run days, first/last run and stamp, distinct sites."""
-    s = sightings(rows).where(F.col("job_url").isNotNull())
+    s = sightings(rows.where(F.col("job_url").isNotNull()), "job_url", "website_name")
     return s.groupBy("job_url").agg(
         F.count(F.lit(1)).alias("sightings"),
         F.countDistinct("run_date").alias("run_days"),
@@ -75,7 +75,7 @@ def salary_by_role(rows: DataFrame) -> DataFrame:
 
 def salary_changes(rows: DataFrame) -> DataFrame:
     """Sightings whose salary text differs from the previous sighting of the same URL."""
-    s = (sightings(rows)
+    s = (sightings(rows, "job_url", "salary_range")
          .where(F.col("job_url").isNotNull() & F.col("stamp").isNotNull())
          .select("job_url", "stamp", "source_file", "line_no", "salary_range"))
     ordered = with_previous(s, ["job_url"], [F.col("stamp").asc(), F.col("source_file").asc(),
@@ -88,7 +88,7 @@ def salary_changes(rows: DataFrame) -> DataFrame:
 
 def late_rows_report(rows: DataFrame) -> DataFrame:
     """Per site: stamped rows, rows stamped before their run date, and the largest lateness in days."""
-    s = sightings(rows)
+    s = sightings(rows, "website_name")
     days_late = F.datediff(F.col("run_date"), F.to_date(F.col("stamp")))
     late = F.col("stamp").isNotNull() & (days_late > 0)
     return s.groupBy("website_name").agg(
@@ -167,7 +167,7 @@ def stale_postings(rows: DataFrame, min_missed_runs: int = 14) -> DataFrame:
     A posting that stops appearing in a site's runs has usually been taken down.
     Run dates are counted per site, so a quiet site does not make its postings stale.
     """
-    s = sightings(rows).where(F.col("job_url").isNotNull() & F.col("run_date").isNotNull())
+    s = sightings(rows, "job_url", "website_name").where(F.col("job_url").isNotNull() & F.col("run_date").isNotNull())
     last = s.groupBy("website_name", "job_url").agg(F.max("run_date").alias("last_run"))
     # Each site's run dates, numbered in order: one row per site and day, so a small table.
     runs = s.select("website_name", "run_date").distinct()

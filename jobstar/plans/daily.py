@@ -11,7 +11,8 @@ Steps for one run date:
 3. Validate: rows that cannot be stored (overlong values, bad stamps) are
    quarantined with their reasons.
 4. Load: the accepted rows are one batch of the incremental load (the first
-   run creates the warehouse); loading the same day again adds nothing.
+   run creates the warehouse); running a day again adds only what is new, such
+   as a drop that arrived late.
 5. Serve: the role views are redefined over the loaded tables.
 
 Returns one row per step with the number of rows it handled.
@@ -27,8 +28,7 @@ from pyspark.sql import functions as F
 from jobstar.functions.missing import normalize_missing
 from jobstar.functions.urls import run_date as run_date_of
 from jobstar.operators import extract, validation
-from jobstar.operators.ordering import number_within_groups
-from jobstar.plans import views, warehouse
+from jobstar.plans import members, views, warehouse
 from jobstar.schemas import LINEAGE, POSTING_FIELDS
 from jobstar.sources import csv_landing, files
 
@@ -36,15 +36,13 @@ from jobstar.sources import csv_landing, files
 def captured_landing_rows(records: DataFrame, day: dt.date) -> DataFrame:
     """Landing rows (text fields and lineage) from capture records of one day.
 
-    Lineage names the CSV file each site's records are landed to, with records
-    numbered in (job_url, term) order.
+    Lineage is the search (site, day and term) and the capture's own id, so a
+    later capture never changes the lineage of those already loaded.
     """
     folder = day.strftime("%Y/%m/%d")
-    keyed = records.withColumn("source_file", F.concat(F.col("site"), F.lit(f"/{folder}/captured_"),
-                                                       F.col("site"), F.lit(".csv")))
-    numbered = number_within_groups(keyed, ["source_file"], [F.col("job_url").asc_nulls_first(),
-                                                            F.col("term").asc()], "line_no")
-    return numbered.select(*[F.col(c).cast("string").alias(c) for c in POSTING_FIELDS], *LINEAGE)
+    keyed = records.withColumns({
+        "source_file": F.concat("site", F.lit(f"/{folder}/captured/"), "term"), "line_no": F.col("capture_id")})
+    return keyed.select(*[F.col(c).cast("string").alias(c) for c in POSTING_FIELDS], *LINEAGE)
 
 
 def daily_run(spark: SparkSession, day: dt.date, sources: dict[str, DataFrame], raw_zone: str,
@@ -56,7 +54,7 @@ def daily_run(spark: SparkSession, day: dt.date, sources: dict[str, DataFrame],
     links = extract.selected_links(sources["result_pages"], sources["search_terms"], sources["site_rules"])
     records = extract.capture_records(links, todays, sources["site_rules"]).checkpoint(eager=True)
     stamp = F.col("date_extracted")
-    (records.withColumns({"year": F.year(stamp), "month": F.month(stamp), "day": F.dayofmonth(stamp)})
+    (records.drop("capture_id").withColumns({"year": F.year(stamp), "month": F.month(stamp), "day": F.dayofmonth(stamp)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**files.CSV_WRITE_OPTIONS)
      .partitionBy("site", "year", "month", "day").csv(f"{raw_zone}/captured"))
     summary.append(("captured", records.count()))
@@ -69,14 +67,15 @@ def daily_run(spark: SparkSession, day: dt.date, sources: dict[str, DataFrame],
 
     rows = normalize_missing(captured_landing_rows(records, day).unionByName(landed))
     accepted, quarantined = validation.split_quarantine(rows)
-    quarantined.write.mode("append").parquet(quarantine_path)
+    stored = members.read_table_if_present(spark, quarantine_path)
+    fresh = quarantined if stored is None else quarantined.join(stored, list(LINEAGE), "left_anti")
+    fresh.write.mode("append").parquet(quarantine_path)
     accepted = accepted.checkpoint(eager=True)
     summary.append(("quarantined", quarantined.count()))
     summary.append(("accepted", accepted.count()))
 
-    name = f"day-{day.isoformat()}"
-    if name not in warehouse.loaded_batches(spark, warehouse_path):
-        warehouse.load_batch(spark, warehouse_path, accepted, sources["job_sites"], sources["gazetteer"], name)
+    warehouse.load_batch(spark, warehouse_path, accepted, sources["job_sites"], sources["gazetteer"],
+                         f"day-{day.isoformat()}")
     tables = warehouse.stored_tables(spark, warehouse_path)
     views.define_role_views(spark, tables)
     summary.append(("fact_rows", tables["fact_job_data"].count()))

@@ -49,8 +49,13 @@ def table_folder(warehouse: str, name: str) -> str:
 
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
     """A stored warehouse table, or None when it does not exist yet."""
+    return read_table_if_present(spark, table_folder(warehouse, name))
+
+
+def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder, or None when there is no such folder."""
     try:
-        return spark.read.parquet(table_folder(warehouse, name))
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -35,13 +35,15 @@ def landing_rows(landing: DataFrame) -> DataFrame:
     return normalize_missing(landing.select(*POSTING_FIELDS, *LINEAGE))
 
 
-def distinct_rows(land: DataFrame, job_sites: DataFrame) -> DataFrame:
+def distinct_rows(land: DataFrame, job_sites: DataFrame, fields: tuple[str, ...] = POSTING_FIELDS) -> DataFrame:
     """One row per lineage with ``_copies`` and the first-appearance order key.
 
     Rows with the same lineage are copies of one file line, so grouping by the
     whole row gives one row per lineage; a hash aggregation with a count.
+    Only ``fields`` and the site name are read and shuffled.
     """
-    collapsed = land.groupBy(*POSTING_FIELDS, *LINEAGE).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = [c for c in POSTING_FIELDS if c in fields or c == "website_name"]
+    collapsed = land.groupBy(*kept, *LINEAGE).agg(F.count(F.lit(1)).alias("_copies"))
     return dims.with_order_key(collapsed, job_sites)
 
 
@@ -54,8 +56,11 @@ def _lookup(rows: DataFrame, key: Column, dim: DataFrame, dim_key: Column, *take
 
 
 def resolve_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Add the seven surrogate ids (and date_uuid) to rows; NULL values match the NULL member."""
-    r = rows
+    """Add the seven surrogate ids (and date_uuid) to rows; NULL values match the NULL member.
+
+    Descriptions are replaced by their digest before the first join, so the texts are never shuffled.
+    """
+    r = rows.withColumn("_description_key", dims.description_key(F.col("job_description"))).drop("job_description")
     r = _lookup(r, F.col("job_title"), dimensions["dim_job_title"], F.col("job_title"), "job_title_id")
     r = _lookup(r, F.col("company_name"), dimensions["dim_company"], F.col("company_name"),
                 "company_name_id")
@@ -64,8 +69,7 @@ def resolve_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
     descriptions = dimensions["dim_description"]
     stored_key = (F.col("description_sha256") if "description_sha256" in descriptions.columns
                   else dims.description_key(F.col("job_description")))
-    r = _lookup(r, dims.description_key(F.col("job_description")), descriptions, stored_key,
-                "job_description_id")
+    r = _lookup(r, F.col("_description_key"), descriptions, stored_key, "job_description_id")
     r = _lookup(r, cal.parse_timestamp(F.col("date_extracted")), dimensions["dim_date"],
                 F.col("date_extracted"), "date_extracted_id", "date_uuid")
     r = _lookup(r, F.col("website_name"), dimensions["dim_website"], F.col("website_name"),

@@ -9,7 +9,9 @@ before it meets the fact, so the fact is cut down by the first join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.schemas import LISTING_COLUMNS
@@ -71,6 +73,19 @@ def star_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(*LISTING_COLUMNS)
 
 
+def described_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The star's readable rows with coordinates and salary bounds, repeats kept."""
+    f = tables["fact_job_data"]
+    out = (f.join(tables["dim_job_title"], "job_title_id")
+           .join(tables["dim_company"], "company_name_id")
+           .join(tables["dim_location"], "location_id")
+           .join(tables["dim_job_url"], "job_url_id")
+           .join(tables["dim_date"].select("date_extracted_id", "date"), "date_extracted_id")
+           .join(tables["dim_website"].select("website_name_id", "website_name"), "website_name_id"))
+    return out.select("job_title", "company_name", "location", "latitude", "longitude", "salary_range", "min_salary",
+                      "max_salary", "date", "website_name", "job_url")
+
+
 def distinct_listings(rows: DataFrame) -> DataFrame:
     """Collapse rows that agree on all seven listing columns (NULL equals NULL)."""
     return rows.select(*LISTING_COLUMNS).distinct()
@@ -86,6 +101,15 @@ def filter_title_like(df: DataFrame, text: str, title_col: str = "job_title") ->
     return df.where(F.col(title_col).contains(text))
 
 
+def all_role_listings(tables: dict[str, DataFrame]) -> DataFrame:
+    """The listings of all role views, each with its ``view_name``, from one pass over the fact."""
+    wanted = reduce(Column.__or__, [F.col("job_title").contains(text) for text in ROLE_VIEWS.values()])
+    listings = distinct_listings(star_rows(dict(tables, dim_job_title=tables["dim_job_title"].where(wanted))))
+    named = F.array_compact(F.array(*[F.when(F.col("job_title").contains(text), F.lit(view))
+                                      for view, text in ROLE_VIEWS.items()]))
+    return listings.select(F.explode(named).alias("view_name"), *LISTING_COLUMNS)
+
+
 def role_listings(tables: dict[str, DataFrame], text: str) -> DataFrame:
     """A role view built with the DataFrame API (same result as the SQL view)."""
     titles = filter_title_like(tables["dim_job_title"], text)

@@ -39,6 +39,8 @@ from jobstar.plans.members import (
 )
 from jobstar.schemas import LINEAGE, POSTING_FIELDS, WAREHOUSE_SCHEMAS
 from jobstar.session import work_path
+from jobstar.sources import csv_landing
+from jobstar.sources.objects import read_objects
 
 LOG = "_load_log"
 
@@ -46,6 +48,10 @@ class WarehouseExists(RuntimeError):
     """Raised when a first load finds warehouse tables already present."""
 
 
+class WarehouseMissing(RuntimeError):
+    """Raised when a folder that should hold a warehouse lacks some of its tables."""
+
+
 def existing_tables(spark: SparkSession, warehouse: str) -> list[str]:
     """The warehouse tables (of the nine) present under ``warehouse``."""
     return [name for name in WAREHOUSE_SCHEMAS if read_stored(spark, warehouse, name) is not None]
@@ -56,6 +62,29 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(table_folder(warehouse, name)) for name in WAREHOUSE_SCHEMAS}
 
 
+def open_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The tables of a warehouse that earlier loads left in a folder, with the role views defined over them."""
+    absent = sorted(set(WAREHOUSE_SCHEMAS) - set(existing_tables(spark, warehouse)))
+    if absent:
+        raise WarehouseMissing(f"no warehouse in {warehouse}: {absent} not found")
+    tables = stored_tables(spark, warehouse)
+    views.define_role_views(spark, tables)
+    return tables
+
+
+def load_csv_folder(spark: SparkSession, folder: str, warehouse: str, job_sites: DataFrame, gazetteer: DataFrame,
+                    rejects: str) -> dict[str, DataFrame]:
+    """Load every '.csv' file below ``folder`` into a new warehouse and return its tables.
+
+    A file's path below the folder is its rows' ``source_file``.  Files whose
+    records do not match their header are listed in the table ``rejects``.
+    """
+    parsed = csv_landing.parse_csv_objects(read_objects(spark, folder, "*.csv")).checkpoint(eager=True)
+    parsed.where(F.col("file_error").isNotNull()).select("object_key", "file_error").write.parquet(rejects)
+    write_star(spark, csv_landing.landing_from_parsed(parsed), job_sites, gazetteer, warehouse)
+    return open_warehouse(spark, warehouse)
+
+
 def replace_landing(spark: SparkSession, warehouse: str, batch: DataFrame) -> DataFrame:
     """Replace land_job_data with the batch rows and return it read back."""
     path = table_folder(warehouse, "land_job_data")
