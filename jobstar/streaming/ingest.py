@@ -10,9 +10,16 @@ from pyspark.sql.types import StructType
 
 from jobstar.operators import extract
 from jobstar.plans import warehouse as wh
+from jobstar.plans.members import read_stored, table_folder
 from jobstar.schemas import LINEAGE, POSTING_FIELDS
 from jobstar.sources import csv_landing
 
+# Keeps streaming state on disk, so that it may outgrow memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The table of rejected files in a warehouse that a stream loads.
+REJECTED = "_rejected_files"
+
 
 def _files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     """Parquet files arriving in a folder; ``folder/pattern`` restricts the stream to matching names."""
@@ -32,14 +39,15 @@ def _run(query) -> None:
 
 
 def dedup_sightings(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                    files_per_batch: int | None = 1) -> None:
+                    files_per_batch: int | None = None) -> None:
     """Drop landing rows whose (source_file, line_no) was already seen, in any earlier micro-batch.
 
     Late rows are kept: the state of seen lines has no event-time watermark,
-    so it is kept (in the state store, across restarts) for as long as the
-    query runs.
+    so it is kept across restarts, on the executors' disks rather than in memory.
     """
-    rows = _files(spark, source, schema, files_per_batch)
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    rows = _files(session, source, schema, files_per_batch)
     deduped = rows.dropDuplicates(list(LINEAGE))
     query = (deduped.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
@@ -47,7 +55,7 @@ def dedup_sightings(spark: SparkSession, source: str, schema: StructType, sink:
 
 
 def capture_pages(spark: SparkSession, detail_source: str, detail_schema: StructType, site_rules: DataFrame,
-                  sink: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
+                  sink: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Extract landing records from detail captures as they arrive; each capture is appended once."""
     pages = _files(spark, detail_source, detail_schema, files_per_batch)
     records = extract.extract_records(pages, site_rules)
@@ -58,12 +66,13 @@ def capture_pages(spark: SparkSession, detail_source: str, detail_schema: Struct
 
 def ingest_landing(spark: SparkSession, objects_source: str, objects_schema: StructType, warehouse: str,
                    checkpoint: str, job_sites: DataFrame, gazetteer: DataFrame,
-                   files_per_batch: int | None = 1) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Load CSV drops into the warehouse as they arrive, each micro-batch as one batch load.
 
     Batch loads are idempotent and recorded in the load log by checkpoint and
     micro-batch id, so a micro-batch replayed after a failure loads nothing
-    twice, and another stream into the same warehouse skips nothing.
+    twice, and another stream into the same warehouse skips nothing.  Files
+    whose records do not match their header are listed in ``REJECTED``.
     """
     objects = _files(spark, objects_source, objects_schema, files_per_batch)
 
@@ -72,6 +81,11 @@ def ingest_landing(spark: SparkSession, objects_source: str, objects_schema: Str
         if name in wh.loaded_batches(batch.sparkSession, warehouse):
             return
         parsed = csv_landing.parse_csv_objects(batch).checkpoint(eager=True)
+        rejected = parsed.where(F.col("file_error").isNotNull()).select("object_key", "file_error")
+        listed = read_stored(batch.sparkSession, warehouse, REJECTED)
+        if listed is not None:
+            rejected = rejected.join(listed, "object_key", "left_anti")
+        rejected.write.mode("append").parquet(table_folder(warehouse, REJECTED))
         rows = csv_landing.landing_from_parsed(parsed).select(*POSTING_FIELDS, *LINEAGE)
         wh.load_batch(batch.sparkSession, warehouse, rows, job_sites, gazetteer, name)
 

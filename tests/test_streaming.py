@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from jobstar.schemas import LANDING
+import datetime as dt
+
+from jobstar.jobs.common import source
+from jobstar.schemas import CSV_OBJECTS, LANDING
 from jobstar.session import work_path
 from jobstar.streaming import ingest
 
@@ -25,3 +28,19 @@ def test_dedup_survives_restart_and_keeps_late_rows(spark):
     got = sorted((r.job_title, r.source_file, r.line_no) for r in spark.read.schema(LANDING).parquet(sink).collect())
     assert got == [("A", "alpha/2024/10/01/f.csv", 1), ("B", "alpha/2024/10/01/f.csv", 2),
                    ("C", "alpha/2024/10/05/f.csv", 1)]
+
+
+def test_two_streams_load_all_their_files_and_list_rejected_ones(spark, small_dir):
+    root = work_path(spark, "ingest-test")
+    sites, gazetteer = source(spark, small_dir, "job_sites"), source(spark, small_dir, "gazetteer")
+    for stream in ("one", "two"):
+        bodies = {"good": "job_title,job_url\nEngineer,https://a.example/1\n", "broken": "job_title,job_url\nEngineer\n"}
+        rows = [(f"alpha/2024/10/01/{stream}-{name}.csv", dt.datetime(2024, 10, 1), len(body), body)
+                for name, body in bodies.items()]
+        spark.createDataFrame(rows, CSV_OBJECTS).write.parquet(f"{root}/{stream}")
+        ingest.ingest_landing(spark, f"{root}/{stream}", CSV_OBJECTS, f"{root}/warehouse", f"{root}/checkpoint-{stream}",
+                              sites, gazetteer)
+    loaded = ingest.listings_with_lineage(spark, f"{root}/warehouse").collect()
+    assert sorted(r["object_key"][17:] for r in loaded) == ["one-good.csv", "two-good.csv"]
+    rejected = spark.read.parquet(f"{root}/warehouse/{ingest.REJECTED}").collect()
+    assert sorted(r["object_key"][17:] for r in rejected) == ["one-broken.csv", "two-broken.csv"]
