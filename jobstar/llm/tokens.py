@@ -2,7 +2,7 @@
 
 A byte-level tokenizer that splits texts before merging bytes never merges across those splits.  Texts are therefore cut at
 places where it always splits: before a space that follows no white space, before common punctuation that follows a letter, and after a line end
-before a letter.  Each distinct piece is encoded once by the tokenizer; a text's ids are those of its pieces.  Any other
+before a letter if no white space precedes that line end.  Each distinct piece is encoded once by the tokenizer; a text's ids are those of its pieces.  Any other
 tokenizer gets the whole texts.
 """
 
@@ -40,8 +40,8 @@ def split_places(text: np.ndarray) -> np.ndarray:
     solid = SOLID[text] | latin
     letter = ASCII_LETTERS[text] | (latin & (text != 0x97) & (text != 0xB7))
     cut = np.ones(len(text), bool)
-    cut[1:] = ((solid[:-1] & (text[1:] == 32)) | (letter[:-1] & PUNCTUATION[text[1:]])
-               | ((text[:-1] == 10) & ASCII_LETTERS[text[1:]]))
+    cut[1:] = (solid[:-1] & (text[1:] == 32)) | (letter[:-1] & PUNCTUATION[text[1:]])
+    cut[2:] |= solid[:-2] & (text[1:-1] == 10) & ASCII_LETTERS[text[2:]]
     return cut
 
 

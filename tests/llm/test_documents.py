@@ -11,11 +11,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobstar.llm import (contamination, fingerprints, language, lengths, mixing, near_copies, personal_data, secret_scan, sharding,
-                         token_files)
+                         token_files, tokens)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = "the and of river stone cloud amber winter green paper bridge candle forest window garden".split()
@@ -141,6 +142,19 @@ def test_token_files_round_trip(spark, documents, texts, tmp_path):
         start += len(ids)
 
 
+def assert_ids_of_whole_texts(texts: list[str]) -> None:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    ids, places = tokens.Encoder(TOKENIZER).encode(pa.array(texts, pa.large_string()))
+    for text, start, end in zip(texts, places, places[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_blank_lines_keep_their_ids():
+    assert_ids_of_whole_texts(["A paragraph.\n\nSecond one", "x\n\n\ny", "x \ny\nz", "\n\na", "\nb"])
+
+
 def test_blocks_decode_from_a_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 400_000).clip(0, 50_000).astype(np.uint32)
     coder = token_files.Coder(token_files.scaled_frequencies(ids))
