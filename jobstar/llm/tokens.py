@@ -68,16 +68,22 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def fits_line(self, piece: bytes) -> bool:
+        """Whether line ends around a piece are always split off: it has none itself, and no white space that would join them."""
+        text = piece.decode()
+        solid = text.strip()
+        return bool(solid) and solid == text.removeprefix(" ") and "\n" not in solid
+
     def learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces.  Those without a line end share texts, since a line end is always split off and has one id."""
-        lines = [p for p in pieces if b"\n" not in p] if self.splits and len(self.line_end) == 4 else []
+        """Encode new pieces.  Those that fit a line share texts, since the line ends between them have one id each."""
+        lines = [p for p in pieces if self.fits_line(p)] if self.splits and len(self.line_end) == 4 else []
         end = int.from_bytes(self.line_end, "little")
         for first in range(0, len(lines), LINES * LINES):
             some = lines[first:first + LINES * LINES]
             joined = b"".join(self.ids_one_by_one([b"\n".join([*some[i:i + LINES], b""]) for i in range(0, len(some), LINES)]))
             ends = (np.flatnonzero(np.frombuffer(joined, "<u4") == end) * 4).tolist()
             self.known.update((p, joined[a:b]) for p, a, b in zip(some, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
-        others = [p for p in pieces if b"\n" in p] if lines else [p for p in pieces if p not in self.known]
+        others = [p for p in pieces if p not in self.known]
         self.known.update(zip(others, self.ids_one_by_one(others), strict=True))
 
     def ids_of(self, pieces: list[bytes]) -> list[bytes]:
