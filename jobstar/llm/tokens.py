@@ -2,8 +2,8 @@
 
 A byte-level tokenizer that splits texts before merging bytes never merges across those splits.  Texts are therefore cut at
 places where it always splits: before a space that follows no white space, before common punctuation that follows a letter, and after a line end
-before a letter if no white space precedes that line end.  Each distinct piece is encoded once by the tokenizer; a text's ids are those of its pieces.  Any other
-tokenizer gets the whole texts.
+before a letter if no white space precedes that line end.  Each distinct piece is encoded once by the tokenizer; a text's ids are those of its pieces.  Texts
+that contain an added token of the vocabulary, such as an end mark, are not cut.  Any other tokenizer gets the whole texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces that a worker remembers from its last texts, and as many from those before.
 REMEMBERED = 300_000
@@ -46,19 +47,19 @@ def split_places(text: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens."""
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library.  Adds no special tokens, but keeps those that a text spells out."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
         parts = json.loads(self.tokenizer.to_str())
         before = parts["pre_tokenizer"] or {}
         self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                        and not before.get("add_prefix_space") and parts["normalizer"] is None)
+        self.added = [t["content"] for t in parts["added_tokens"]]
         self.known: dict[bytes, bytes] = {}
         self.known_before: dict[bytes, bytes] = {}
         self.line_end = self.ids_one_by_one([b"\n"])[0]
@@ -69,10 +70,10 @@ class Encoder:
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def fits_line(self, piece: bytes) -> bool:
-        """Whether line ends around a piece are always split off: it has none itself, and no white space that would join them."""
+        """Whether line ends around a piece are always split off: no line end, outer white space or added token in it."""
         text = piece.decode()
         solid = text.strip()
-        return bool(solid) and solid == text.removeprefix(" ") and "\n" not in solid
+        return bool(solid) and solid == text.removeprefix(" ") and "\n" not in solid and not any(t in text for t in self.added)
 
     def learn(self, pieces: list[bytes]) -> None:
         """Encode new pieces.  Those that fit a line share texts, since the line ends between them have one id each."""
@@ -107,6 +108,9 @@ class Encoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cut = split_places(data) if self.splits else np.zeros(len(data), bool)
+        for token in self.added if self.splits else []:
+            for i in np.flatnonzero(pc.match_substring(texts, token)):
+                cut[offsets[i]:offsets[i + 1]] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [

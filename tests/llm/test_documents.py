@@ -159,6 +159,10 @@ def test_unusual_white_space_keeps_its_ids():
     assert_ids_of_whole_texts(["one", "\u00a0 two", "three\t", "\t four", "\u3000\u00a0", " ", "five \r"])
 
 
+def test_end_marks_in_texts_are_one_token():
+    assert_ids_of_whole_texts(["one two<|endoftext|>three, four", "<|endoftext|>", "a\n<|endoftext|> \nb", "<|end of text|>"])
+
+
 def test_blocks_decode_from_a_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 400_000).clip(0, 50_000).astype(np.uint32)
     coder = token_files.Coder(token_files.scaled_frequencies(ids))
