@@ -216,6 +216,22 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert row["near"] > 0.6 > 0.3 > row["far"]
 
 
+@pytest.mark.parametrize("n", [1, 30, 200, 1000, 10_000])
+def test_likeness_holds_for_long_texts(spark, n):
+    def text(*lines: range) -> str:
+        return "\n".join(f"line {i}" for part in lines for i in part)
+
+    base = text(range(n))
+    others = {"none": text(range(n, 2 * n)), "half": text(range(n // 2), range(n, n + n - n // 2)), "most": text(range(1, n + 1)),
+              "repeated": "\n".join(["again"] * n)}
+    vectors = spark.createDataFrame([(name, base, other) for name, other in others.items()], "name string, a string, b string").select(
+        "name", fingerprints.multiset_hash(F.col("a")).alias("a"), fingerprints.multiset_hash(F.col("b")).alias("b"))
+    near = {r["name"]: r["near"] for r in vectors.select("name", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert near["none"] == near["repeated"] == 0
+    if n > 1:
+        assert abs(near["half"] - 0.5) < 0.2 and 1 > near["most"] > 0.8
+
+
 @pytest.mark.parametrize("range_bytes", [10**7, 2000])
 def test_edited_texts_use_the_next_document(documents, texts, range_bytes):
     rows = fingerprints.with_next(documents.where("doc_id <> 50").select("doc_id", "text"), ["doc_id"], range_bytes).collect()
