@@ -19,6 +19,23 @@ CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 #: One part of an address: at most 255, with any leading zeros.
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+#: Characters of an international bank account number, and the country codes whose numbers have that many.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def account_pattern() -> str:
+    """Account numbers as long as their country's are, in one piece or in groups of four, whatever follows them."""
+    forms = []
+    for chars, countries in ACCOUNT_CHARS.items():
+        groups, rest = divmod(chars - 4, 4)
+        forms.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}"
+                     + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    return rf"\b(?:{'|'.join(forms)})\b"
+
 
 def digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -64,8 +81,7 @@ KINDS = (
          lambda m: (F.length(digits(m)) <= 19) & passes_luhn(digits(m)), 0.6, "card|visa|credit|debit|pay"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(digits(m)).between(9, 15), 0.5,
          "phone|tel|call|mobile|fax"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
-         lambda m: F.length(F.replace(m, F.lit(" "), F.lit(""))).between(15, 34) & passes_mod_97(F.replace(m, F.lit(" "), F.lit(""))), 0.7,
+    Kind("iban", "[A-Z]{2}[0-9]{2}", account_pattern(), lambda m: passes_mod_97(F.replace(m, F.lit(" "), F.lit(""))), 0.7,
          "iban|account|bank|transfer"),
 )
 #: How many of KINDS belong to the base set; the others are additions.

@@ -122,6 +122,15 @@ def test_secrets_and_personal_data(spark):
     assert row["scores"].split(",")[0] == "1.0"
 
 
+def test_account_numbers_before_other_words(spark):
+    accounts = ["AT61 1904 3002 3457 3201", "AT611904300234573201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332",
+                "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "DE89 3704 0044 0532 0130 00"]
+    text = " BIC ".join(accounts) + " 42 " + " ".join(accounts) + " AT61 1904 3002 3457 3202"
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    spans = [s.split(":") for s in row["spans"].split(",")]
+    assert [text[int(start):int(end)] for kind, start, end in spans if kind == "iban"] == accounts * 2
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == []
     assert secret_scan.trigram_query("(?i)(token|api_?key)=") == [
