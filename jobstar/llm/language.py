@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: Documents per language that the classifiers are fitted on, about.
@@ -23,6 +23,10 @@ SAMPLE = 500
 FEATURES = 4096
 #: Likelihood of the second-best language, relative to the best, from which a text is ambiguous.
 AMBIGUOUS = 0.5
+#: Bytes of letters and the spaces between words, as far as a byte tells.
+LETTERS = np.array([b == 32 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+#: Letter triples by which every text is taken to be familiar at first, so that a few odd ones do not condemn a short text.
+TRUSTED = 5
 #: Prediction for texts without letters.
 UNKNOWN = "und"
 
@@ -83,21 +87,56 @@ class LanguageModel:
         return self.languages[best], float(1 / likely.sum()), bool(second >= AMBIGUOUS)
 
 
+def letter_triples(text: str) -> np.ndarray:
+    """Numbers of all three bytes in a row that belong to words."""
+    data = np.frombuffer(f" {' '.join(text.lower().split())} ".encode(), np.uint8)
+    letters = LETTERS[data]
+    triples = data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:]
+    return triples[letters[:-2] & letters[1:-1] & letters[2:]]
+
+
+@dataclass
+class KnownTriples:
+    """The letter triples of the known languages, and the share of them that a text in one of these languages has at least."""
+
+    seen: np.ndarray
+    limit: float
+
+    @classmethod
+    def learn(cls, texts: list[str]) -> KnownTriples:
+        """Learn triples from two thirds of the texts.  The limit is half of the lowest share among the others."""
+        known = cls(np.zeros(1 << 24, bool), 0.0)
+        for i, text in enumerate(texts):
+            if i % 3 or len(texts) < 3:
+                known.seen[letter_triples(text)] = True
+        known.limit = min((known.share(t) / 2 for t in texts[::3]), default=np.inf)
+        return known
+
+    def share(self, text: str) -> float:
+        triples = letter_triples(text)
+        return float((self.seen[triples].sum() + TRUSTED) / (len(triples) + TRUSTED))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning: a third of all, by its id's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learned_model(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """The model from about ``sample`` documents per language of those with a label and letters that are not held out."""
+def labelled_sample(documents: DataFrame, sample: int = SAMPLE) -> list[Row]:
+    """About ``sample`` documents per language of those with a label and letters that are not held out, by doc_id."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     shares = {r["lang"]: sample / r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not shares:
-        return LanguageModel.fit([], [])
+        return []
     share = F.element_at(F.create_map(*[F.lit(v) for pair in shares.items() for v in pair]), F.col("lang"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     rows = labelled.where((draw < share) & F.col("text").rlike(r"\p{L}")).select("text", "lang", "doc_id").collect()
-    rows.sort(key=lambda r: r["doc_id"])
+    return sorted(rows, key=lambda r: r["doc_id"])
+
+
+def learned_model(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
+    """The model from a sample of the labelled documents."""
+    rows = labelled_sample(documents, sample)
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -125,7 +164,15 @@ def languages(documents: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """``documents``, all columns, without texts in no known language.  Ambiguous ones, such as mixed texts, stay."""
-    columns = [F.col(f"_row.`{c}`").alias(c) for c in documents.columns]
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), "doc_id", "text", "lang")
-    return with_language(rows, "_language").where(F.col("_language.lang_pred") != UNKNOWN).select(columns)
+    """``documents``, all columns, without texts in no known language: those without letters, or with mostly unfamiliar ones.
+
+    Known are the languages of labelled documents.  Texts that mix them stay.
+    """
+    learned = KnownTriples.learn([r["text"] for r in labelled_sample(documents)])
+    model = documents.sparkSession.sparkContext.broadcast(learned)
+
+    @F.arrow_udf("boolean")
+    def familiar(texts: pa.Array) -> pa.Array:
+        return pa.array([model.value.share(t.as_py() or "") >= model.value.limit for t in texts], pa.bool_())
+
+    return documents.where(F.col("text").rlike(r"\p{L}")).where(familiar("text"))

@@ -282,6 +282,20 @@ def test_languages(spark):
     assert language.languages(unlabelled).first()["lang_pred"] == "und"
 
 
+def test_texts_in_no_known_language_go(spark):
+    draw = random.Random(4)
+    words = {"en": "the house and with this water which they there".split(), "de": "das haus und mit wasser welche nicht über schön".split()}
+    rows = [(i, " ".join(draw.choice(words[lang]) for _ in range(20)), lang) for i, lang in enumerate(list(words) * 60)]
+    rows += [(500, "the water und das haus with this", None), (501, "House", None)]
+    unknown = ["Это длинный русский текст о погоде и реке", "这是一个关于河流和天气的中文句子没有空格",
+               "qzXvKjWq8kZpYvBxQjGfRkXwZmVbNcXzLkJhGfDsQpWoXq", None, "12 34"]  # the third is made-up encoded junk
+    rows += [(600 + i, text, None) for i, text in enumerate(unknown)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.in_known_language(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(120), 500, 501]
+
+
 def test_empty_tables(spark, documents, tmp_path):
     none = documents.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
