@@ -151,9 +151,12 @@ def keep_first_copies(documents: DataFrame, shingle_words: int = 3, max_bits: in
     """``documents`` with one document of each group of near copies: the one with the smallest doc_id.
 
     All columns stay.  A row without a doc_id cannot be named as a copy and stays; repeated rows count once.
+    Different texts that share a doc_id are told apart by their fingerprints.
     """
     found = staged(near_copies(documents, shingle_words, max_bits), "near-copies")
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
-    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "fingerprint").distinct()
+    if found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    prints = documents.withColumn("_print", F.lower(F.lpad(F.hex(fingerprint(F.col("text"), shingle_words)), 16, "0")))
+    kept = prints.join(copies.withColumnRenamed("fingerprint", "_print"), ["doc_id", "_print"], "left_anti")
+    return kept.select(documents.columns).dropDuplicates(["doc_id", "text"])

@@ -87,6 +87,12 @@ def test_first_copy_stays(documents):
     assert ids == sorted({*range(10, 30), 1, 40, 42, 43, 50, 51})
 
 
+def test_only_the_copy_goes_if_texts_share_an_id(spark):
+    rows = [(1, prose(1, 100)), (2, prose(1, 100)), (2, prose(2, 100)), (3, prose(3, 100))]
+    kept = near_copies.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], *rows[2:]]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 60])
 def test_benchmark_overlap(spark, documents, texts, block_chars):
     by_id = {t[0]: t[1] for t in texts}
