@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstar.llm import (contamination, fingerprints, language, lengths, mixing, near_copies, personal_data, secret_scan, sharding,
-                         token_files)
+from jobstar.llm import (contamination, fingerprints, language, lengths, mixing, near_copies, personal_data, resampling, secret_scan,
+                         sharding, shingle_join, token_files)
 from jobstar.session import work_path
 from jobstar.sources.tables import read_table, table_path
 
@@ -81,3 +81,13 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, predicted from its text."""
     return language.languages(documents(spark, data_dir))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents, of 20 words or more, that a weighted draw towards the benchmark's language takes."""
+    return resampling.resampled(documents(spark, data_dir), benchmark(spark, data_dir), percent=25, least_words=20, seed=7)
+
+
+def alike_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents that share nine tenths of their 3-word shingles."""
+    return shingle_join.alike_components(documents(spark, data_dir), shingle_words=3, percent=90)
