@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is awarded in blocks of equally many words.  Each block goes to the source with the highest quotient
-target / (2 * blocks so far + 1), until the highest quotient left is below half a block.  A source's quota then is its
-target in blocks, rounded, which is computed directly; thus no target is missed by more than half a block.
+The mix has a fixed number of blocks of equally many words.  Each block goes to the source with the highest quotient
+target / (2 * blocks so far + 1).  The outcome is that of dividing all targets by one common divisor and rounding, so the divisor is searched
+for instead of awarding blocks one by one; sources whose quotients are equal at the end get their last blocks in source order.
 
 Within a source, documents stand in a seeded random order.  The quota takes whole passes over that sequence and
 then its first blocks, so at most one document per source is taken in part.
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from jobstar.llm.staging import running_total, staged
 
 #: Words in a block.
-BLOCK_WORDS = 64
+BLOCK_WORDS = 8
+#: Divisors tried in one pass over the sources.
+DIVISORS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -26,9 +28,34 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
 
 
-def quota(target: Column, block_words: int) -> Column:
-    """Blocks that the highest quotients give to a source with this target."""
-    return F.floor(target / block_words + 0.5).cast("long")
+def quota(target: Column, divisor: Column | float) -> Column:
+    """Blocks of a source whose quotients down to half the divisor win."""
+    return F.floor(target / divisor + 0.5).cast("long")
+
+
+def apportioned(targets: DataFrame, block_words: int) -> DataFrame:
+    """``targets`` (source_no, target, ...) with ``blocks``: the sources' shares of all targets' blocks, by highest quotients."""
+    total, most, sources = targets.agg(F.sum("target"), F.max("target"), F.count("*")).first()
+    blocks = round((total or 0) / block_words)
+    if not blocks:
+        return targets.withColumn("blocks", F.lit(0).cast("long"))
+    low, high = total / (blocks + sources), 2 * most + 1  # too many blocks (or just enough), and none
+    for _ in range(12):
+        tried = [low + (high - low) * i / DIVISORS for i in range(DIVISORS + 1)]
+        given = targets.agg(F.array(*[F.sum(quota(F.col("target"), d)) for d in tried])).first()[0]
+        last = max(i for i, n in enumerate(given) if n >= blocks)
+        low, high, exact = tried[last], tried[min(last + 1, DIVISORS)], given[last] == blocks
+        if exact or high - low < low * 1e-13:
+            break
+    if exact:
+        return targets.withColumn("blocks", quota(F.col("target"), low))
+    sure = quota(F.col("target"), high)
+    ties = targets.select("source_no", F.explode(F.sequence(sure, quota(F.col("target"), low))).alias("n")).join(
+        targets.select("source_no", "target", sure.alias("sure")), "source_no").where("n > sure")
+    order = running_total(ties.select("source_no", F.lit(0).alias("_all"), F.lit(1).alias("_one"), (-F.col("target") / (2 * F.col("n") - 1)).alias("_fall")),
+                          "_all", ["_fall", "source_no"], "_one", "before")
+    won = order.where(F.col("before") < blocks - given[last + 1]).groupBy("source_no").agg(F.count("*").alias("_won"))
+    return targets.join(won, "source_no", "left").withColumn("blocks", sure + F.coalesce("_won", F.lit(0))).drop("_won")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -64,11 +91,12 @@ def draw(seed: int) -> Column:
 def placed_documents(documents: DataFrame, weights: Sequence[float], share: float, most: float, block_words: int, seed: int) -> DataFrame:
     """Every document with its source's figures, ``passes`` over the source, and ``part``, the words taken after them."""
     sized = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed).alias("draw")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    targets = staged(apportioned(source_targets(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), block_words), "quotas")
     placed = running_total(
         sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
         "source_no", ["draw", "doc_id"], "size", "before")
-    words = F.least(quota(F.col("target"), block_words) * block_words, F.floor(most * F.col("source_size")))
+    words = F.least(F.col("blocks") * block_words, F.floor(most * F.col("source_size")))
     passes = F.floor(words / F.greatest("source_size", F.lit(1)))
     rest = words - passes * F.col("source_size")
     return placed.withColumns({"passes": passes, "part": F.least("size", F.greatest(rest - F.col("before"), F.lit(0)))})

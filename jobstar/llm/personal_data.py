@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstar.llm.spans import labels, match_spans, no_spans, of_kind
+from jobstar.llm.spans import labels, match_spans, no_spans, of_kind, with_value
 
 #: Characters before a span that are searched for context words, and what such a word adds to the score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
+#: Characters in a piece of a text; no fewer than those of a context.
+PIECE_CHARS = 1000
 #: One part of an address: at most 255, with any leading zeros.
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -100,14 +102,19 @@ def personal_data(documents: DataFrame) -> DataFrame:
     found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.array_sort(F.concat(*spans)).alias("found"))
 
-    def score(span: Column) -> Column:
-        before = F.lower(text.substr(F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
-                                     F.least(span["start"], F.lit(CONTEXT_CHARS)).cast("int")))
+    def score(pieces: Column, span: Column) -> Column:
+        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)).cast("int")
+        piece = F.floor(first / PIECE_CHARS).cast("int")
+        near = F.concat(F.get(pieces, piece), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+        before = F.lower(F.substring(near, first % PIECE_CHARS + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)).cast("int")))
         start, context = (F.get(F.array(*map(F.lit, values)), span["kind"])
                           for values in ([k.score for k in KINDS], [k.context for k in KINDS]))
         return F.round(start + F.when(F.regexp_like(before, context), CONTEXT_SCORE).otherwise(0.0), 2)
 
+    # Counting characters from the start of a long text for each span would be slow, so the text is cut once.
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    scores = with_value(pieces, lambda all_: F.transform("found", lambda s: score(all_, s).cast("string")))
     return found.select(
         "doc_id", *[of_kind(F.col("found"), i).alias(f"n_{k.name}") for i, k in enumerate(KINDS[:BASE_KINDS])],
         F.sha2(labels(F.filter("found", lambda s: s["kind"] < BASE_KINDS)), 256).alias("base_sha256"),
-        labels(F.col("found")).alias("spans"), F.array_join(F.transform("found", lambda s: score(s).cast("string")), ",").alias("scores"))
+        labels(F.col("found")).alias("spans"), F.array_join(scores, ",").alias("scores"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobstar.llm import (contamination, fingerprints, language, lengths, mixing, near_copies, personal_data, secret_scan, sharding,
+from jobstar.llm import (contamination, fingerprints, language, lengths, mixing, near_copies, personal_data, secret_scan, sharding, spans,
                          token_files, tokens)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -313,3 +313,32 @@ def test_empty_tables(spark, documents, tmp_path):
     assert contamination.contamination(documents, items).where("contaminated").count() == 0
     token_files.write_token_files(none, str(tmp_path / "none"), TOKENIZER)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("targets,block", [([96] * 300, 64), ([10, 20, 30, 0, 1], 8), ([1000003, 17, 17, 17, 5], 8), ([3] * 7, 8), ([0, 0], 8)])
+def test_blocks_go_to_the_highest_quotients(spark, targets, block):
+    table = spark.createDataFrame([(i, float(t)) for i, t in enumerate(targets)], "source_no long, target double")
+    blocks = [0] * len(targets)
+    for _ in range(round(sum(targets) / block) if max(targets) < 10**6 else 0):  # the rule itself, one block at a time
+        best = max(range(len(targets)), key=lambda i: (targets[i] / (2 * blocks[i] + 1), -i))
+        blocks[best] += 1
+    found = {r.source_no: r.blocks for r in mixing.apportioned(table, block).collect()}
+    assert sum(found.values()) == round(sum(targets) / block)
+    if any(blocks):
+        assert [found[i] for i in range(len(targets))] == blocks
+
+
+def test_small_sources_together_meet_their_targets(spark):
+    rows = [(i, f"s{i:03}", " ".join(["word"] * 96)) for i in range(300)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1,), share=1.0).collect()
+    assert sum(r.taken for r in found) == 28_800 and all(abs(r.taken - 96) <= 8 for r in found)
+
+
+def test_places_of_many_matches(spark):
+    draw = random.Random(9)
+    texts = ["", "x", "ab" * 300, "".join(draw.choice("abé ") for _ in range(5000)), "a" * 255 + "b", "ab" * 256, "xab" * 257 + "é"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = table.select("i", spans.match_spans(F.col("t"), "a+b", 2, "kind", lambda match: F.length(match) < 4).alias("spans")).collect()
+    for row in found:
+        expected = [(m.start(), 2, m.end(), f"kind:{m.start()}:{m.end()}", m[0]) for m in re.finditer("a+b", texts[row.i]) if len(m[0]) < 4]
+        assert [tuple(s) for s in row.spans] == expected
