@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.functions.missing import markers_sql_list
-from jobstar.plans import members, star
-from jobstar.schemas import POSTING_FIELDS, WAREHOUSE_SCHEMAS
+from jobstar.plans import star
+from jobstar.plans.warehouse import stored_tables, write_star
+from jobstar.schemas import POSTING_FIELDS
 from jobstar.session import work_path
-from jobstar.sources.tables import read_source, read_warehouse_table
+from jobstar.sources.tables import read_source
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str, str], dict[str, str]] = {}
+_built: dict[tuple[str, str, str], str] = {}
 
 
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,23 +45,21 @@ def _files_stamp(spark: SparkSession, data_dir: str) -> str:
     return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
 
 
-def warehouse_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Folders of the warehouse built from ``data_dir``, built once per session and state of its files."""
+def warehouse_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the warehouse built from ``data_dir``, built once per session and state of its files."""
     key = (spark.sparkContext.applicationId, data_dir, _files_stamp(spark, data_dir))
     with _lock:
         if key not in _built:
             path = work_path(spark, "warehouse")
-            _built[key] = members.write_star(
-                spark, source(spark, data_dir, "landing_postings"),
-                source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), path)
+            write_star(spark, source(spark, data_dir, "landing_postings"),
+                       source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), path)
+            _built[key] = path
         return _built[key]
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The nine warehouse tables built from ``data_dir`` (declared types, lineage kept)."""
-    folders = warehouse_folders(spark, data_dir)
-    root = folders["land_job_data"].rsplit("/", 1)[0]
-    return {name: read_warehouse_table(spark, root, name) for name in WAREHOUSE_SCHEMAS}
+    """The nine warehouse tables built from ``data_dir`` (declared types, the fact with its lineage)."""
+    return stored_tables(spark, warehouse_folder(spark, data_dir))
 
 
 # DuckDB texts shared by the reference SQL of many jobs.  LANDING_SQL converts the

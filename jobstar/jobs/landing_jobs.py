@@ -86,7 +86,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.read_source(spark, data_dir, "landing_postings")
     tables.write_table(rows, path, "fail")
     tables.write_table(rows, path, "append")
-    return tables.read_table(spark, path, LANDING)
+    return tables.read_written_table(spark, path, LANDING)
 
 
 WRITE_TABLE_SQL = "SELECT * FROM landing_postings UNION ALL SELECT * FROM landing_postings"

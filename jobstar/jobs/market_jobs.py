@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.functions.urls import run_date
-from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing, source, warehouse_folders
+from jobstar.jobs.common import LANDING_SQL, TIMESTAMP_SQL, landing, source, warehouse_folder
 from jobstar.jobs.field_jobs import SALARY_MAX_EXPR_SQL, SALARY_MIN_EXPR_SQL
 from jobstar.jobs.warehouse_jobs import BATCH_CUTOFF
 from jobstar.operators import market
@@ -138,8 +138,7 @@ GROUP BY ALL
 
 def query_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of all role views, served from the folder of a stored warehouse."""
-    folder = warehouse_folders(spark, data_dir)["land_job_data"].rsplit("/", 1)[0]
-    return views.all_role_listings(warehouse.open_warehouse(spark, folder))
+    return views.all_role_listings(warehouse.open_warehouse(spark, warehouse_folder(spark, data_dir)))
 
 
 QUERY_STORED_WAREHOUSE_SQL = f"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobstar.jobs.common import source
 from jobstar.schemas import CSV_OBJECTS, DETAIL_PAGES, LANDING
+from jobstar.plans import views
+from jobstar.plans.warehouse import open_warehouse
 from jobstar.session import work_path
 from jobstar.sources.tables import table_path
 from jobstar.streaming import ingest
@@ -38,4 +40,4 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_landing(spark, table_path(data_dir, "csv_objects"), CSV_OBJECTS, f"{root}/warehouse",
                           f"{root}/checkpoint", source(spark, data_dir, "job_sites"),
                           source(spark, data_dir, "gazetteer"))
-    return ingest.listings_with_lineage(spark, f"{root}/warehouse")
+    return views.listings_with_lineage(open_warehouse(spark, f"{root}/warehouse"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,14 @@ from jobstar.functions.text import lookup_key
 from jobstar.functions.urls import run_date
 from jobstar.jobs.common import (
     LANDING_SQL, TIMESTAMP_SQL, dimension_sql, landing, ordered_rows, source,
-    warehouse, warehouse_folders,
+    warehouse,
 )
 from jobstar.operators import checks, dimensions as dims, keys
 from jobstar.plans import star, views
 from jobstar.plans import warehouse as wh
+from jobstar.schemas import LINEAGE, POSTING_FIELDS
 from jobstar.session import work_path
+from jobstar.sources import csv_landing
 
 # Stored members come from rows with a run date before this day; the batch from the rest.
 BATCH_CUTOFF = "2025-01-01"
@@ -161,7 +166,7 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write all nine warehouse tables; one row per table with its row count."""
-    return star.table_counts(spark, warehouse_folders(spark, data_dir))
+    return star.table_counts(spark, warehouse(spark, data_dir))
 
 
 BUILD_STAR_SQL = f"""
@@ -383,19 +388,50 @@ FIRST_LOAD_SQL = BUILD_STAR_SQL
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing rows one run date at a time into a new warehouse; the final fact table."""
-    root = work_path(spark, "incremental")
-    return wh.incremental_load(spark, f"{root}/warehouse", source(spark, data_dir, "landing_postings"),
-                               source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"),
-                               f"{root}/staging")
-
-
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interrupt an incremental load part-way, run it again, and return the final fact table."""
-    root = work_path(spark, "resumed")
-    args = (spark, f"{root}/warehouse", source(spark, data_dir, "landing_postings"),
-            source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), f"{root}/staging")
-    try:
-        wh.incremental_load(*args, stop_at=(1, 2))
-    except wh.LoadInterrupted:
-        pass
+    return wh.incremental_load(spark, work_path(spark, "incremental"), source(spark, data_dir, "landing_postings"),
+                               source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"))
+
+
+class Stopped(RuntimeError):
+    """Raised to end a load part-way on purpose."""
+
+
+def stop_at(wanted: int):
+    """A progress function that ends a load at its n-th step."""
+    steps = itertools.count(1)
+
+    def progress(step: str) -> None:
+        if next(steps) == wanted:
+            raise Stopped(f"stopped after {step}")
+
+    return progress
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, steps: tuple[int, ...] = (4, 11)) -> DataFrame:
+    """Interrupt an incremental load during its table writes and again between batches, then finish it; the final fact table."""
+    args = (spark, work_path(spark, "resumed"), source(spark, data_dir, "landing_postings"),
+            source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"))
+    for step in steps:
+        with contextlib.suppress(Stopped):
+            wh.incremental_load(*args, progress=stop_at(step))
     return wh.incremental_load(*args)
+
+
+def apply_corrected_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV drops, then put corrected files in the place of the faulty ones; readable rows with file and record number.
+
+    ``X_retry.csv`` corrects ``X.csv`` of the same folder.  A file that does not match its header corrects nothing.
+    """
+    parsed = csv_landing.parse_csv_objects(source(spark, data_dir, "csv_objects")).checkpoint(eager=True)
+    files = parsed.groupBy("object_key").agg(F.bool_and(F.col("file_error").isNull()).alias("accepted"))
+    originals = files.select(F.col("object_key").alias("source_file"), F.regexp_replace(
+        "object_key", r"\.csv$", "_retry.csv").alias("corrected_by"))
+    pairs = originals.join(files.withColumnRenamed("object_key", "corrected_by"), "corrected_by").checkpoint(eager=True)
+    corrections = pairs.select(F.col("corrected_by").alias("source_file"))
+    replaced = pairs.where("accepted").select("source_file", "corrected_by")
+    landing = csv_landing.landing_from_parsed(parsed).select(*POSTING_FIELDS, *LINEAGE)
+    sites, gazetteer, path = source(spark, data_dir, "job_sites"), source(spark, data_dir, "gazetteer"), work_path(spark, "corrected")
+    wh.first_load(spark, path, landing.join(corrections, "source_file", "left_anti"), sites, gazetteer)
+    corrected = landing.join(corrections, "source_file", "left_semi").join(replaced, "source_file", "left_anti")
+    wh.replace_facts(spark, path, corrected, replaced, sites, gazetteer, "corrected files")
+    return views.listings_with_lineage(wh.open_warehouse(spark, path))

@@ -44,9 +44,12 @@ class IntegrityError(RuntimeError):
     """Raised when a warehouse fails its key checks."""
 
 
-def require_integrity(tables: dict[str, DataFrame]) -> None:
-    """Raise ``IntegrityError`` when either key check finds a violation."""
+def require_integrity(tables: dict[str, DataFrame], referenced: dict[str, DataFrame] | None = None) -> None:
+    """Raise ``IntegrityError`` when a key of ``tables`` repeats or is NULL, or a fact refers to no dimension row.
+
+    ``referenced`` holds the fact and all dimensions that it may refer to, if ``tables`` has only their new rows.
+    """
     pk = primary_key_violations(tables).limit(20).collect()
-    fk = foreign_key_violations(tables).limit(20).collect()
+    fk = foreign_key_violations(referenced or tables).limit(20).collect()
     if pk or fk:
         raise IntegrityError(f"key violations: primary {pk}, foreign {fk}")

@@ -94,8 +94,8 @@ def build_date_dimension(rows: DataFrame, text_col: str = "date_extracted") -> D
     return date_attributes(numbered)
 
 
-def date_attributes(dates: DataFrame) -> DataFrame:
-    """Calendar columns of a (date_extracted_id, date_extracted) table, in dimension order."""
+def date_attributes(dates: DataFrame, *kept: str) -> DataFrame:
+    """Calendar columns of a (date_extracted_id, date_extracted) table, in dimension order, then the ``kept`` ones."""
     ts = F.col("date_extracted")
     parts = cal.date_parts(ts)
     flags = cal.calendar_flags(ts)
@@ -116,6 +116,7 @@ def date_attributes(dates: DataFrame) -> DataFrame:
         flags["is_leap_year"].alias("is_leap_year"),
         flags["is_quarter_start"].alias("is_quarter_start"),
         flags["is_quarter_end"].alias("is_quarter_end"),
+        *kept,
     )
 
 

@@ -18,7 +18,7 @@ from jobstar.functions.text import lookup_key, strip_unicode
 from jobstar.functions.urls import run_date
 from jobstar.operators.analytics import role_names
 from jobstar.operators.dimensions import best_gazetteer_entries
-from jobstar.plans.members import read_table_if_present
+from jobstar.sources.published import read_table_if_present
 from jobstar.schemas import LINEAGE
 
 SKILLS = ("python", "sql", "java", "scala", "spark", "kafka", "airflow", "dbt", "aws", "azure", "snowflake", "tableau")

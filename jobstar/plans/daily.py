@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from jobstar.functions.missing import normalize_missing
 from jobstar.functions.urls import run_date as run_date_of
 from jobstar.operators import extract, validation
-from jobstar.plans import members, views, warehouse
+from jobstar.plans import views, warehouse
 from jobstar.schemas import LINEAGE, POSTING_FIELDS
-from jobstar.sources import csv_landing, files
+from jobstar.sources import csv_landing, files, published
 
 
 def captured_landing_rows(records: DataFrame, day: dt.date) -> DataFrame:
@@ -67,7 +67,7 @@ def daily_run(spark: SparkSession, day: dt.date, sources: dict[str, DataFrame],
 
     rows = normalize_missing(captured_landing_rows(records, day).unionByName(landed))
     accepted, quarantined = validation.split_quarantine(rows)
-    stored = members.read_table_if_present(spark, quarantine_path)
+    stored = published.read_table_if_present(spark, quarantine_path)
     fresh = quarantined if stored is None else quarantined.join(stored, list(LINEAGE), "left_anti")
     fresh.write.mode("append").parquet(quarantine_path)
     accepted = accepted.checkpoint(eager=True)

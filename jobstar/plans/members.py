@@ -1,34 +1,36 @@
-"""Loading a batch of landing rows into stored dimensions and the fact.
-
-New members of all seven dimensions are found with one aggregation over the
-batch unpivoted to (dimension, key) pairs and one anti-join against the
-stored keys, and are numbered in one distributed pass: their union is
-ordered by (dimension, first appearance) and each dimension continues after
-its stored maximum.  Attributes (calendar parts, coordinates, site URLs) are
-computed for the new members only.  Facts are resolved against the stored
-dimensions and appended unless their ``unique_id`` is already stored.
-
-Loading into an empty warehouse builds the whole star; loading a later batch
-is an upsert.  Both only append.
+"""Preparing a load: landing rows become new dimension members and facts, written but not yet published.
+
+New members of all seven dimensions are found with one aggregation over the rows unpivoted to (dimension, key) pairs and one anti-join
+against the stored keys, and are numbered in one distributed pass: their union is ordered by (dimension, first appearance) and each
+dimension continues after its stored maximum.  Descriptions take part by their digests; each text is attached to its member at the end.
+Attributes (calendar parts, coordinates, site URLs) are computed for new members only.
+
+A load may hold several batches.  Ids follow first appearance, which starts with the run date, so numbering all batches in one pass gives the
+ids that loading them one by one would.  Every batch has its own folders and can be published by itself.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from jobstar.functions import calendar as cal
 from jobstar.functions.urls import run_date
+from jobstar.operators import checks
 from jobstar.operators import dimensions as dims
 from jobstar.operators.ordering import global_positions
 from jobstar.plans import star
+from jobstar.schemas import LANDING, POSTING_FIELDS, WAREHOUSE_SCHEMAS
+from jobstar.sources import published
 
-# Target rows per file when appending new dimension members.
+# Target rows per file of new dimension members and facts.
 ROWS_PER_FILE = 1_000_000
 
 # Dimension table -> (id column, value column).
@@ -43,23 +45,18 @@ DIMENSIONS = {
 }
 
 
-def table_folder(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
-
-
-def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
-    """A stored warehouse table, or None when it does not exist yet."""
-    return read_table_if_present(spark, table_folder(warehouse, name))
+def stored_schema(name: str) -> StructType:
+    """A warehouse table's columns as stored: the declared ones, then lineage, run date or digest."""
+    schema = StructType(list(WAREHOUSE_SCHEMAS[name].fields))
+    if name == "fact_job_data":
+        return schema.add(LANDING["source_file"]).add(LANDING["line_no"]).add("run_date", DateType())
+    return schema.add("description_sha256", "string") if name == "dim_description" else schema
 
 
-def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table in a folder, or None when there is no such folder."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def read_tables(spark: SparkSession, warehouse: str, parts: set[str]) -> dict[str, DataFrame]:
+    """The warehouse tables that these folders make up."""
+    return {name: published.read_parts(spark, warehouse, name, parts, stored_schema(name)).select(*stored_schema(name).names)
+            for name in WAREHOUSE_SCHEMAS}
 
 
 def _member_key(table: str, value: Column) -> Column:
@@ -71,219 +68,134 @@ def _member_key(table: str, value: Column) -> Column:
     return value
 
 
-def _batch_value(table: str, value_col: str) -> Column:
-    if table == "dim_date":
-        return cal.parse_timestamp(F.col("date_extracted"))
-    return F.col(value_col)
+def _tagged_member(table: str, columns: list[str]) -> Column:
+    value_col = DIMENSIONS[table][1]
+    if table == "dim_description":
+        key = F.col("description_sha256") if "description_sha256" in columns else dims.description_key(F.col(value_col))
+        value = F.lit(None).cast("string")
+    else:
+        value = cal.parse_timestamp(F.col(value_col)) if table == "dim_date" else F.col(value_col)
+        key, value = _member_key(table, value), value.cast("string")
+    return F.struct(F.lit(table).alias("_table"), key.alias("_key"), value.alias("_value"))
 
 
 def batch_members(rows: DataFrame) -> DataFrame:
-    """(_table, _key, _value, _first): every dimension's members of the batch, in one aggregation."""
-    tagged = F.array(*[
-        F.struct(F.lit(name).alias("_table"),
-                 _member_key(name, _batch_value(name, value_col)).alias("_key"),
-                 _batch_value(name, value_col).cast("string").alias("_value"))
-        for name, (_, value_col) in DIMENSIONS.items()])
-    unpivoted = rows.select(F.struct(*[F.col(c) for c in dims.ORDER_KEY]).alias("_order"),
-                            F.inline(tagged))
+    """(_table, _key, _value, _first): every dimension's members, in one aggregation; descriptions have a key only."""
+    tagged = F.array(*[_tagged_member(name, rows.columns) for name in DIMENSIONS])
+    unpivoted = rows.select(F.struct(*[F.col(c) for c in dims.ORDER_KEY]).alias("_order"), F.inline(tagged))
     return unpivoted.groupBy("_table", "_key").agg(
         F.min("_order").alias("_first"), F.any_value("_value").alias("_value"))
 
 
-def _stored_key(name: str, df: DataFrame) -> Column:
-    if name == "dim_description" and "description_sha256" in df.columns:
-        return F.col("description_sha256")
-    return _member_key(name, F.col(DIMENSIONS[name][1]))
-
-
-def _stored_keys(stored: dict[str, DataFrame | None]) -> DataFrame | None:
-    parts = [df.select(F.lit(name).alias("_stored_table"), _stored_key(name, df).alias("_stored_key"))
-             for name, df in stored.items() if df is not None]
-    return reduce(DataFrame.unionByName, parts) if parts else None
-
-
-def _stored_max(tables: dict[str, DataFrame | None]) -> dict[str, int]:
-    parts = [df.agg(F.max(DIMENSIONS[name][0]).alias("_max")).select(F.lit(name).alias("_table"), "_max")
-             for name, df in tables.items() if df is not None]
-    found = {r["_table"]: int(r["_max"] or 0) for r in reduce(DataFrame.unionByName, parts).collect()} if parts else {}
-    return {name: found.get(name, 0) for name in DIMENSIONS}
-
-
-_best_cache: dict[int, tuple[DataFrame, DataFrame]] = {}
-
+def stored_keys(stored: dict[str, DataFrame]) -> DataFrame:
+    """(_stored_table, _stored_key) of all stored members."""
+    return reduce(DataFrame.unionByName, [
+        stored[name].select(F.lit(name).alias("_stored_table"), (
+            F.col("description_sha256") if name == "dim_description" else _member_key(name, F.col(value_col))).alias("_stored_key"))
+        for name, (_, value_col) in DIMENSIONS.items()])
 
-def _best_places(gazetteer: DataFrame) -> DataFrame:
-    """The gazetteer's best entry per place, computed once per gazetteer DataFrame.
 
-    The cache keeps the gazetteer itself and checks identity, so a reused
-    object id can never return another gazetteer's entries.
-    """
-    cached = _best_cache.get(id(gazetteer))
-    if cached is None or cached[0] is not gazetteer:
-        cached = (gazetteer, dims.best_gazetteer_entries(gazetteer).checkpoint(eager=True))
-        _best_cache[id(gazetteer)] = cached
-    return cached[1]
+def highest_ids(stored: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest id of each dimension, 0 for an empty one."""
+    found = reduce(DataFrame.unionByName, [stored[name].agg(F.max(id_col).alias("_max")).select(F.lit(name).alias("_table"), "_max")
+                                           for name, (id_col, _) in DIMENSIONS.items()])
+    return {r["_table"]: int(r["_max"] or 0) for r in found.collect()}
 
 
-def _dimension_rows(table: str, numbered: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _dimension_rows(table: str, numbered: DataFrame, land: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
     id_col, value_col = DIMENSIONS[table]
-    base = numbered.select(F.col("_id").alias(id_col), F.col("_value").alias(value_col))
+    if table == "dim_description":
+        texts = land.groupBy(dims.description_key(F.col(value_col)).alias("_text_key")).agg(F.any_value(value_col).alias(value_col))
+        return numbered.join(texts, F.col("_key") == F.col("_text_key"), "left").select(
+            F.col("_id").alias(id_col), value_col, F.col("_key").alias("description_sha256"), "batch")
+    base = numbered.select(F.col("_id").alias(id_col), F.col("_value").alias(value_col), "batch")
     if table == "dim_date":
-        base = base.withColumn(value_col, F.col(value_col).cast("timestamp_ntz"))
-        return dims.date_attributes(base)
+        dates = base.withColumn(value_col, F.col(value_col).cast("timestamp_ntz"))
+        return dims.date_attributes(dates, "batch")
     if table == "dim_location":
-        return dims.geocode(base, gazetteer, best=_best_places(gazetteer)).select(
-            id_col, value_col, "latitude", "longitude")
+        return dims.geocode(base, gazetteer)
     if table == "dim_website":
-        return dims.attach_website_url(base, job_sites).select(id_col, value_col, "website_url")
-    if table == "dim_description":
-        return base.withColumn("description_sha256", dims.description_key(F.col(value_col)))
+        return dims.attach_website_url(base, job_sites)
     return base
 
 
-def new_members(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
-                gazetteer: DataFrame, offsets: dict[str, int] | None = None):
-    """Numbered rows of every dimension's unseen members, not yet written.
+def spread(df: DataFrame, rows: int, batches: int, by: str, salt: str) -> DataFrame:
+    """Arrange rows of several folders so that each folder gets few, well-filled files.
 
-    Returns (new rows by dimension, new maximum ids, stored dimensions as read).
-    ``offsets`` are the stored maximum ids when the caller already knows them.
+    Rows of one folder go to enough tasks for about ``ROWS_PER_FILE`` rows per file.
     """
-    stored = {name: read_stored(spark, warehouse, name) for name in DIMENSIONS}
-    offsets = _stored_max(stored) if offsets is None else offsets
-    unseen = batch_members(rows)
-    known = _stored_keys(stored)
-    if known is not None:
-        unseen = unseen.join(known, (unseen["_table"] == known["_stored_table"])
-                             & unseen["_key"].eqNullSafe(known["_stored_key"]), "left_anti")
-    order = [F.col("_table").asc()] + [F.col(f"_first.{c}").asc() for c in dims.ORDER_KEY] + [
-        F.col("_key").asc_nulls_first()]
-    positioned = global_positions(unseen, order, "_position")
-    starts = {r["_table"]: (r["_start"], r["_count"]) for r in positioned.groupBy("_table").agg(
-        F.min("_position").alias("_start"), F.count(F.lit(1)).alias("_count")).collect()}
-    new_max = dict(offsets)
-    added = {}
-    for name in DIMENSIONS:
-        start, count = starts.get(name, (None, 0))
-        if not count:
-            continue
-        numbered = positioned.where(F.col("_table") == name).withColumn(
-            "_id", F.col("_position") - F.lit(start) + F.lit(offsets[name] + 1))
-        # Size the append by its known row count, so a small daily batch adds one file, not many.
-        numbered = numbered.coalesce(max(1, math.ceil(count / ROWS_PER_FILE)))
-        added[name] = star.conform(_dimension_rows(name, numbered, job_sites, gazetteer), name)
-        new_max[name] = offsets[name] + count
-    return added, new_max, stored
-
-
-def upsert_dimensions(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
-                      gazetteer: DataFrame, offsets: dict[str, int] | None = None) -> dict[str, int]:
-    """Append every dimension's unseen members; return each dimension's new maximum id."""
-    added, new_max, _ = new_members(spark, warehouse, rows, job_sites, gazetteer, offsets)
-    run_together([lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()])
-    return new_max
-
-
-def _append(df: DataFrame, warehouse: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_folder(warehouse, name))
-
-
-def run_together(actions) -> None:
+    if batches <= 1:
+        return df
+    return df.repartition(by, F.pmod(F.xxhash64(salt), F.lit(max(1, math.ceil(rows / batches / ROWS_PER_FILE)))))
+
+
+def run_together(actions: list[Callable]) -> list:
     """Submit independent Spark jobs from several threads, so they run side by side."""
-    if not actions:
-        return
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        for future in [pool.submit(action) for action in actions]:
-            future.result()
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        return [future.result() for future in [pool.submit(action) for action in actions]]
 
 
-def new_facts(spark: SparkSession, warehouse: str, rows: DataFrame, dimensions: dict[str, DataFrame],
-              days: list | None = None) -> DataFrame:
-    """Fact rows of ``rows`` resolved against ``dimensions``, minus facts already stored.
+def new_facts(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows resolved against the dimensions, minus those already stored.
 
-    A batch's rows can only repeat facts of its own run dates, and the fact is
-    partitioned by run date, so only those partitions are read.  ``days`` are
-    the batch's run dates when the caller knows them.
+    Rows can only repeat facts of their own run dates, and the fact is partitioned by run date, so only those days are read.
     """
-    facts = star.fact_from_resolved(star.resolve_keys(rows, dimensions), keep_lineage=True,
-                                    large_groups=star.has_large_copy_groups(rows))
-    facts = star.conform(facts.withColumn("run_date", run_date(F.col("source_file"))), "fact_job_data")
-    stored = read_stored(spark, warehouse, "fact_job_data")
-    if stored is None:
-        return facts
-    if days is None:
-        days = [r[0] for r in rows.select(run_date(F.col("source_file"))).distinct().collect()]
-    dated = [d for d in days if d is not None]
-    same_days = F.col("run_date").isin(dated) if dated else F.lit(False)
-    if None in days:
-        same_days = same_days | F.col("run_date").isNull()
-    return facts.join(stored.where(same_days).select("unique_id"), "unique_id", "left_anti")
-
-
-def append_facts(spark: SparkSession, warehouse: str, rows: DataFrame, days: list | None = None) -> None:
-    """Resolve the rows' keys against the stored dimensions and append facts not stored yet."""
-    dimensions = {name: spark.read.parquet(table_folder(warehouse, name)) for name in DIMENSIONS}
-    _append(new_facts(spark, warehouse, rows, dimensions, days), warehouse, "fact_job_data", ("run_date",))
-
-
-def _spread_over_days(facts: DataFrame, rows: DataFrame, days: list | None) -> DataFrame:
-    """Arrange facts of a multi-day load so each run-date folder gets few, well-filled files.
-
-    Without this every task would write a small file into every day's folder.
-    Rows of one day are spread over enough tasks for about ``ROWS_PER_FILE``
-    rows per file, so a large day is still written in parallel.  A single-day
-    batch already writes one folder and is left as it is.
-    """
-    if days is not None and len(days) <= 1:
-        return facts
-    stats = rows.agg(F.sum("_copies").alias("rows"),
-                     F.countDistinct(run_date(F.col("source_file"))).alias("days")).first()
-    total, day_count = int(stats["rows"] or 0), max(1, int(stats["days"] or 0))
-    if day_count <= 1:
-        return facts
-    spread = max(1, math.ceil(total / day_count / ROWS_PER_FILE))
-    return facts.repartition("run_date", F.pmod(F.xxhash64("unique_id"), F.lit(spread)))
-
-
-def load_rows(spark: SparkSession, warehouse: str, rows: DataFrame, job_sites: DataFrame,
-              gazetteer: DataFrame, offsets: dict[str, int] | None = None, days: list | None = None,
-              after_dimensions=None) -> dict[str, int]:
-    """Load distinct rows (with order key and copies): dimension upserts and fact append.
-
-    The facts are resolved against the stored dimensions plus the new members,
-    so the seven dimension appends and the fact append run as concurrent jobs.
-    Numbering is deterministic, so a load that fails part-way and is run again
-    gives every member the same id.  ``after_dimensions`` is called between
-    numbering and writing (it lets a caller stop a load there on purpose).
-    """
-    added, new_max, stored = new_members(spark, warehouse, rows, job_sites, gazetteer, offsets)
-    resolved = {}
-    for name in DIMENSIONS:
-        parts = [df for df in (stored[name], added.get(name)) if df is not None]
-        resolved[name] = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    facts = _spread_over_days(new_facts(spark, warehouse, rows, resolved, days), rows, days)
-    if after_dimensions is not None:
-        after_dimensions()
-    actions = [lambda df=df, name=name: _append(df, warehouse, name) for name, df in added.items()]
-    actions.append(lambda: _append(facts, warehouse, "fact_job_data", ("run_date",)))
-    run_together(actions)
-    return new_max
-
-
-def write_star(spark: SparkSession, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame,
-               path: str) -> dict[str, str]:
-    """Build all nine tables under ``path`` from landing rows; return table name -> folder.
-
-    The landing table is written first (markers NULL, lineage kept) and read
-    back, so every later table is built from one materialised copy; the star
-    is then the load of that one batch into empty tables.  Fails if a table
-    already exists.
+    day = run_date(F.col("source_file"))
+    facts = star.fact_from_resolved(star.resolve_keys(rows, tables), keep_lineage=True, large_groups=star.has_large_copy_groups(rows))
+    facts = star.conform(facts.withColumn("run_date", day), "fact_job_data")
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    same_days = F.coalesce(F.col("run_date").isin([d for d in days if d is not None]), F.lit(None in days))
+    return facts.join(tables["fact_job_data"].where(same_days).select("unique_id"), "unique_id", "left_anti")
+
+
+def prepare(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame,
+            batch_of: Callable[[Column], Column], written: Callable[[str], None] = lambda table: None) -> dict[str, set[str]]:
+    """Write the landing rows' new members and facts, check their keys, and return each batch's folders.
+
+    ``landing`` has the posting fields, markers already NULL, and lineage; ``batch_of`` names a row's batch from its
+    source file.  ``written`` is called with each table's name once it is written.  Nothing is visible to readers
+    until the folders are published.  Raises ``IntegrityError`` if the new rows would break a key.
     """
-    folders = {name: table_folder(path, name) for name in star.WAREHOUSE_SCHEMAS}
-    star.landing_rows(landing).write.mode("errorifexists").parquet(folders["land_job_data"])
-    land = spark.read.parquet(folders["land_job_data"])
-    rows = star.distinct_rows(land, job_sites).checkpoint(eager=True)
-    load_rows(spark, path, rows, job_sites, gazetteer)
-    return folders
+    load = published.new_load()
+    live = published.live_parts(spark, warehouse)
+    stored = read_tables(spark, warehouse, live)
+    added: dict[str, set[str]] = defaultdict(set)
+
+    def write(df: DataFrame, table: str, *partition_by: str) -> None:
+        for part in published.write_parts(df, warehouse, table, load, "batch", *partition_by):
+            added[part.split("/batch=")[1].split("/")[0]].add(part)
+        written(table)
+
+    land = landing.withColumn("batch", batch_of(F.col("source_file")))
+    write(land.select(*POSTING_FIELDS, "batch"), "land_job_data")
+    texts = read_tables(spark, warehouse, set().union(*added.values()))["land_job_data"]
+    rows = star.keyed_rows(landing, job_sites).checkpoint(eager=True)
+
+    known = stored_keys(stored)
+    unseen = batch_members(rows)
+    unseen = unseen.join(known, (unseen["_table"] == known["_stored_table"]) & unseen["_key"].eqNullSafe(known["_stored_key"]), "left_anti")
+    order = [F.col("_table").asc()] + [F.col(f"_first.{c}").asc() for c in dims.ORDER_KEY] + [F.col("_key").asc_nulls_first()]
+    positioned = global_positions(unseen, order, "_position").withColumn("batch", batch_of(F.col("_first.source_file")))
+    starts = {r["_table"]: r for r in positioned.groupBy("_table").agg(
+        F.min("_position").alias("start"), F.count(F.lit(1)).alias("rows")).collect()}
+    offsets = highest_ids(stored)
+    batches = len(added)
+
+    def write_members(table: str) -> None:
+        start, count = starts[table]["start"], starts[table]["rows"]
+        numbered = positioned.where(F.col("_table") == table).withColumn("_id", F.col("_position") + F.lit(offsets[table] + 1 - start))
+        if table == "dim_description":
+            members = spread(_dimension_rows(table, numbered, texts, job_sites, gazetteer), count, batches, "batch", DIMENSIONS[table][0])
+        else:  # short rows: as few files as their number needs
+            members = _dimension_rows(table, numbered.coalesce(max(1, math.ceil(count / ROWS_PER_FILE))), texts, job_sites, gazetteer)
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in stored_schema(table)]
+        write(members.select(*columns, "batch"), table)
+
+    run_together([lambda table=table: write_members(table) for table in starts])
+    candidate = read_tables(spark, warehouse, live.union(*added.values()))
+    facts = new_facts(rows, candidate).withColumn("batch", batch_of(F.col("source_file")))
+    size = rows.agg(F.sum("_copies"), F.countDistinct(run_date(F.col("source_file")))).first()
+    write(spread(facts, size[0] or 0, size[1], "run_date", "unique_id"), "fact_job_data", "run_date")
+    new = read_tables(spark, warehouse, set().union(*added.values()))
+    checks.require_integrity(new, {**read_tables(spark, warehouse, live.union(*added.values())), "fact_job_data": new["fact_job_data"]})
+    return dict(added)

@@ -3,7 +3,7 @@
 Plan:
 
 1. Landing rows get missing markers turned into NULL and are written once
-   (``land_job_data``, the eight posting fields plus their lineage).
+   (``land_job_data``, the eight posting fields).
 2. Rows are collapsed to one per lineage (``source_file``, ``line_no``) with a
    copy count, so repeated file lines are resolved once.  This is a partial
    aggregation, so a hot group of copies costs no more than other rows.
@@ -47,6 +47,13 @@ def distinct_rows(land: DataFrame, job_sites: DataFrame, fields: tuple[str, ...]
     return dims.with_order_key(collapsed, job_sites)
 
 
+def keyed_rows(land: DataFrame, job_sites: DataFrame) -> DataFrame:
+    """As ``distinct_rows``, with each description replaced by its digest, so that no text is shuffled."""
+    keyed = land.withColumn("description_sha256", dims.description_key(F.col("job_description"))).select(
+        *[c for c in POSTING_FIELDS if c != "job_description"], "description_sha256", *LINEAGE)
+    return dims.with_order_key(keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies")), job_sites)
+
+
 def _lookup(rows: DataFrame, key: Column, dim: DataFrame, dim_key: Column, *take: str) -> DataFrame:
     probe = "_probe_key"
     side = dim.select(dim_key.alias("_dim_key"), *take)
@@ -58,9 +65,10 @@ def _lookup(rows: DataFrame, key: Column, dim: DataFrame, dim_key: Column, *take
 def resolve_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Add the seven surrogate ids (and date_uuid) to rows; NULL values match the NULL member.
 
-    Descriptions are replaced by their digest before the first join, so the texts are never shuffled.
+    Descriptions are replaced by their digest before the first join (if they are not yet), so the texts are never shuffled.
     """
-    r = rows.withColumn("_description_key", dims.description_key(F.col("job_description"))).drop("job_description")
+    key = F.col("description_sha256") if "description_sha256" in rows.columns else dims.description_key(F.col("job_description"))
+    r = rows.withColumn("_description_key", key).drop("job_description", "description_sha256")
     r = _lookup(r, F.col("job_title"), dimensions["dim_job_title"], F.col("job_title"), "job_title_id")
     r = _lookup(r, F.col("company_name"), dimensions["dim_company"], F.col("company_name"),
                 "company_name_id")
@@ -139,9 +147,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def table_counts(spark, folders: dict[str, str]) -> DataFrame:
-    """(table_name, rows) for written tables (the counts run as concurrent jobs)."""
-    with ThreadPoolExecutor(max_workers=len(folders)) as pool:
-        counts = list(pool.map(lambda item: (item[0], spark.read.parquet(item[1]).count()), folders.items()))
+def table_counts(spark, tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows) of the warehouse tables (the counts run as concurrent jobs)."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = list(pool.map(lambda item: (item[0], item[1].count()), tables.items()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
-

@@ -86,6 +86,18 @@ def described_rows(tables: dict[str, DataFrame]) -> DataFrame:
                       "max_salary", "date", "website_name", "job_url")
 
 
+def listings_with_lineage(tables: dict[str, DataFrame]) -> DataFrame:
+    """(object_key, record_no) and the seven listing columns of every loaded fact."""
+    f = tables["fact_job_data"]
+    out = (f.join(tables["dim_job_title"], "job_title_id")
+           .join(tables["dim_company"], "company_name_id")
+           .join(tables["dim_location"].select("location_id", "location"), "location_id")
+           .join(tables["dim_job_url"], "job_url_id")
+           .join(tables["dim_date"].select("date_extracted_id", "date"), "date_extracted_id")
+           .join(tables["dim_website"].select("website_name_id", "website_name"), "website_name_id"))
+    return out.select(F.col("source_file").alias("object_key"), F.col("line_no").alias("record_no"), *LISTING_COLUMNS)
+
+
 def distinct_listings(rows: DataFrame) -> DataFrame:
     """Collapse rows that agree on all seven listing columns (NULL equals NULL)."""
     return rows.select(*LISTING_COLUMNS).distinct()

@@ -1,231 +1,192 @@
-"""Loading the warehouse: first load, incremental loads by run date, and resuming.
-
-Layout: one Parquet folder per table below the warehouse folder, plus
-``_load_log`` recording finished batches.  Parquet tables take no UPDATE or
-DELETE, so every load only appends: stored ids and attributes never change.
-
-A batch load (one run date):
-
-1. ``land_job_data`` is replaced by the batch's landing rows.
-2. Every dimension gets the batch members it does not store yet (matched
-   null-safely; descriptions by SHA-256, dates by timestamp).  New members
-   of all seven dimensions are numbered in one distributed pass: their union
-   is ordered by (dimension, first appearance) and each dimension continues
-   after its stored maximum.  Attributes (calendar parts, coordinates, site
-   URLs) are computed for the new members only.
-3. The batch's facts are resolved against the dimensions and appended,
-   except rows whose ``unique_id`` (lineage and occurrence) is already
-   stored, so replaying a batch adds nothing and a repeated file line stays
-   its own fact.
-4. The batch is recorded in the load log.
-
-Each step is idempotent, and Spark's commit protocol makes a table append
-visible only when the whole write succeeds, so a load stopped at any point
-is finished by running it again.
+"""Loading the warehouse: first load, incremental loads by run date, resuming, corrections and compaction.
+
+The warehouse folder holds one folder per table and the load log (see ``sources.published``).  Parquet takes no UPDATE or DELETE, so
+every load writes new folders and publishes them in one step.  Readers see a batch whole or not at all: its landing rows, the members that it
+adds to the seven dimensions and its facts.  A load stopped at any point leaves the warehouse at its last published batch, and running it
+again finishes it.
+
+Stored ids and attributes never change in a load.  A batch's facts are added except those whose ``unique_id`` (lineage and occurrence)
+is already stored, so replaying a batch adds nothing and a repeated file line stays its own fact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.functions.urls import run_date
-from jobstar.operators import checks
+from jobstar.operators import keys
 from jobstar.plans import star, views
-from jobstar.plans.members import (
-    DIMENSIONS, load_rows, new_facts, new_members, read_stored, run_together, table_folder, write_star,
-)
-from jobstar.schemas import LINEAGE, POSTING_FIELDS, WAREHOUSE_SCHEMAS
-from jobstar.session import work_path
-from jobstar.sources import csv_landing
+from jobstar.plans.members import DIMENSIONS, highest_ids, prepare, read_tables, spread, stored_schema
+from jobstar.schemas import FACT_JOB_DATA
+from jobstar.sources import csv_landing, published
 from jobstar.sources.objects import read_objects
 
-LOG = "_load_log"
 
-class WarehouseExists(RuntimeError):
-    """Raised when a first load finds warehouse tables already present."""
+#: Table of files whose facts were replaced: source_file, corrected_by.
+CORRECTIONS = "corrections"
 
 
-class WarehouseMissing(RuntimeError):
-    """Raised when a folder that should hold a warehouse lacks some of its tables."""
+class WarehouseExists(RuntimeError):
+    """Raised when a first load finds a warehouse already present."""
 
 
-def existing_tables(spark: SparkSession, warehouse: str) -> list[str]:
-    """The warehouse tables (of the nine) present under ``warehouse``."""
-    return [name for name in WAREHOUSE_SCHEMAS if read_stored(spark, warehouse, name) is not None]
+class WarehouseMissing(RuntimeError):
+    """Raised when a folder that should hold a warehouse has none."""
 
 
 def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The nine tables as stored (lineage columns kept)."""
-    return {name: spark.read.parquet(table_folder(warehouse, name)) for name in WAREHOUSE_SCHEMAS}
+    """The nine tables as published (the fact with its lineage)."""
+    return read_tables(spark, warehouse, published.live_parts(spark, warehouse))
 
 
 def open_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The tables of a warehouse that earlier loads left in a folder, with the role views defined over them."""
-    absent = sorted(set(WAREHOUSE_SCHEMAS) - set(existing_tables(spark, warehouse)))
-    if absent:
-        raise WarehouseMissing(f"no warehouse in {warehouse}: {absent} not found")
+    if not published.published_loads(spark, warehouse):
+        raise WarehouseMissing(f"no warehouse in {warehouse}")
     tables = stored_tables(spark, warehouse)
     views.define_role_views(spark, tables)
     return tables
 
 
-def load_csv_folder(spark: SparkSession, folder: str, warehouse: str, job_sites: DataFrame, gazetteer: DataFrame,
-                    rejects: str) -> dict[str, DataFrame]:
-    """Load every '.csv' file below ``folder`` into a new warehouse and return its tables.
-
-    A file's path below the folder is its rows' ``source_file``.  Files whose
-    records do not match their header are listed in the table ``rejects``.
-    """
-    parsed = csv_landing.parse_csv_objects(read_objects(spark, folder, "*.csv")).checkpoint(eager=True)
-    parsed.where(F.col("file_error").isNotNull()).select("object_key", "file_error").write.parquet(rejects)
-    write_star(spark, csv_landing.landing_from_parsed(parsed), job_sites, gazetteer, warehouse)
-    return open_warehouse(spark, warehouse)
-
-
-def replace_landing(spark: SparkSession, warehouse: str, batch: DataFrame) -> DataFrame:
-    """Replace land_job_data with the batch rows and return it read back."""
-    path = table_folder(warehouse, "land_job_data")
-    batch.select(*POSTING_FIELDS, *LINEAGE).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def loaded_batches(spark: SparkSession, warehouse: str) -> set[str]:
+    """Names of the batches that readers see."""
+    return {load.batch for load in published.published_loads(spark, warehouse)}
 
 
-def load_batch(spark: SparkSession, warehouse: str, batch: DataFrame, job_sites: DataFrame,
-               gazetteer: DataFrame, batch_name: str, stop_after: int | None = None,
-               offsets: dict[str, int] | None = None, days: list | None = None) -> dict[str, int]:
-    """Load one batch of landing rows (markers already NULL, lineage present).
+def landed_parts(spark: SparkSession, warehouse: str) -> list[str]:
+    """Folders of the last batch's landing rows."""
+    return published.parts_of(published.live_parts(spark, warehouse), "land_job_data")
 
-    ``offsets`` are the dimensions' stored maximum ids and ``days`` the batch's
-    run dates, if known; the new maximum ids are returned.  ``stop_after``
-    stops after that many steps (1: landing replaced, 2: members numbered,
-    3: tables appended) to exercise resuming.
-    """
-    steps = 0
 
-    def step():
-        nonlocal steps
-        steps += 1
-        if stop_after is not None and steps >= stop_after:
-            raise LoadInterrupted(f"stopped after step {steps} of batch {batch_name}")
+def load_batch(spark: SparkSession, warehouse: str, batch: DataFrame, job_sites: DataFrame, gazetteer: DataFrame, name: str) -> None:
+    """Load landing rows (markers already NULL, with lineage) as one batch."""
+    added = prepare(spark, warehouse, batch, job_sites, gazetteer, lambda _: F.lit("all"))
+    published.publish(spark, warehouse, name, added.get("all", set()), landed_parts(spark, warehouse))
 
-    land = replace_landing(spark, warehouse, batch)
-    step()
-    rows = star.distinct_rows(land, job_sites).checkpoint(eager=True)
-    new_max = load_rows(spark, warehouse, rows, job_sites, gazetteer, offsets, days, after_dimensions=step)
-    step()
-    spark.createDataFrame([(batch_name,)], "batch string").write.mode("append").parquet(
-        table_folder(warehouse, LOG))
-    return new_max
 
+def write_star(spark: SparkSession, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame, warehouse: str) -> None:
+    """Build all nine tables of a new warehouse from landing rows."""
+    if published.published_loads(spark, warehouse):
+        raise WarehouseExists(f"there is a warehouse in {warehouse}")
+    load_batch(spark, warehouse, star.landing_rows(landing), job_sites, gazetteer, "first load")
 
-class LoadInterrupted(RuntimeError):
-    """Raised when a load is stopped on purpose part-way."""
 
+def first_load(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Create the warehouse from all landing rows; refuse when there is one.
 
-def loaded_batches(spark: SparkSession, warehouse: str) -> set[str]:
-    log = read_stored(spark, warehouse, LOG)
-    return set() if log is None else {r["batch"] for r in log.distinct().collect()}
+    The tables are published once both key checks pass, then the role views are defined.  Returns (table_name, rows).
+    A first load that failed has published nothing and can simply be tried again.
+    """
+    write_star(spark, landing, job_sites, gazetteer, warehouse)
+    return star.table_counts(spark, open_warehouse(spark, warehouse))
 
 
-def first_load(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame,
-               gazetteer: DataFrame) -> DataFrame:
-    """Create the warehouse from all landing rows; refuse when any of its tables exists.
+def load_csv_folder(spark: SparkSession, folder: str, warehouse: str, job_sites: DataFrame, gazetteer: DataFrame,
+                    rejects: str) -> dict[str, DataFrame]:
+    """Load every '.csv' file below ``folder`` into a new warehouse and return its tables.
 
-    Writes the nine tables, requires both key checks to pass, defines the
-    role views and returns (table_name, rows).
+    A file's path below the folder is its rows' ``source_file``.  Files whose
+    records do not match their header are listed in the table ``rejects``.
     """
-    present = existing_tables(spark, warehouse)
-    if present:
-        raise WarehouseExists(f"warehouse tables already exist: {present}")
-    folders = write_star(spark, landing, job_sites, gazetteer, warehouse)
-    tables = stored_tables(spark, warehouse)
-    checks.require_integrity(tables)
-    views.define_role_views(spark, tables)
-    return star.table_counts(spark, folders)
+    parsed = csv_landing.parse_csv_objects(read_objects(spark, folder, "*.csv")).checkpoint(eager=True)
+    parsed.where(F.col("file_error").isNotNull()).select("object_key", "file_error").write.parquet(rejects)
+    write_star(spark, csv_landing.landing_from_parsed(parsed), job_sites, gazetteer, warehouse)
+    return open_warehouse(spark, warehouse)
 
 
-def staged_batches(spark: SparkSession, landing: DataFrame, staging: str) -> tuple[DataFrame, list]:
-    """Stage landing rows partitioned by run date (once) and list the run dates in order."""
-    rows = star.landing_rows(landing).withColumn("_run_date", run_date(F.col("source_file")))
-    rows.write.mode("overwrite").partitionBy("_run_date").parquet(staging)
-    staged = spark.read.parquet(staging)
-    days = [r["_run_date"] for r in staged.select("_run_date").distinct().orderBy(
-        F.col("_run_date").asc_nulls_last()).collect()]
-    return staged, days
+def day_name(source_file: Column) -> Column:
+    """The batch of a landing row: its run date, or 'undated'."""
+    return F.coalesce(run_date(source_file).cast("string"), F.lit("undated"))
 
 
-def prepare_pending(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame,
-                    gazetteer: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """New members by dimension and new facts of all pending batches, staged outside the warehouse.
+def incremental_load(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame, gazetteer: DataFrame,
+                     progress: Callable[[str], None] = lambda step: None) -> DataFrame:
+    """Load landing rows one run date at a time, skipping those already loaded; return the fact table.
 
-    Ids follow first appearance, which starts with the run date, so numbering
-    all batches in one pass gives the ids that loading them one by one would.
+    The waiting run dates are prepared and checked together, then published one by one in order.  ``progress`` is called
+    with the table after each table write and with the run date after each published batch.
     """
-    rows = star.distinct_rows(landing, job_sites).checkpoint(eager=True)
-    added, _, stored = new_members(spark, warehouse, rows, job_sites, gazetteer)
-    root = work_path(spark, "pending")
-
-    def staged(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-        df.write.partitionBy(*partition_by).parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    added = {name: staged(df, name) for name, df in added.items()}
-    dimensions = {}
-    for name in DIMENSIONS:
-        parts = [df for df in (stored[name], added.get(name)) if df is not None]
-        dimensions[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return added, staged(new_facts(spark, warehouse, rows, dimensions), "fact_job_data", "run_date")
+    rows = star.landing_rows(landing)
+    done = loaded_batches(spark, warehouse)
+    days = [r[0] for r in rows.select(day_name(F.col("source_file"))).distinct().collect()]
+    waiting = sorted(set(days) - done)  # 'undated' sorts last
+    if waiting:
+        added = prepare(spark, warehouse, rows.where(day_name(F.col("source_file")).isin(waiting)), job_sites, gazetteer, day_name, progress)
+        landed = landed_parts(spark, warehouse)
+        for day in waiting:  # a batch's landing rows take the place of the last one's
+            published.publish(spark, warehouse, day, added[day], landed)
+            landed = published.parts_of(added[day], "land_job_data")
+            progress(day)
+    return open_warehouse(spark, warehouse)["fact_job_data"].select(*FACT_JOB_DATA.fieldNames())
+
+
+def replace_facts(spark: SparkSession, warehouse: str, corrected: DataFrame, replaced: DataFrame, job_sites: DataFrame,
+                  gazetteer: DataFrame, name: str) -> None:
+    """Put the facts of corrected files in the place of those of the files they correct, in one step.
+
+    ``corrected`` are landing rows, ``replaced`` lists (source_file, corrected_by).  Only run dates that hold a replaced file are
+    written again.  Members and their ids stay.  A batch name that was published before is skipped.
+    """
+    if name in loaded_batches(spark, warehouse):
+        return
+    live = published.live_parts(spark, warehouse)
+    added = set().union(*prepare(spark, warehouse, corrected, job_sites, gazetteer, lambda _: F.lit("all")).values())
+    days = [r[0] for r in replaced.select(F.coalesce(run_date(F.col("source_file")).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+                                          ).distinct().collect()]
+    old = {part for part in published.parts_of(live, "fact_job_data") if part.rsplit("run_date=", 1)[1] in days}
+    if old:
+        kept = read_tables(spark, warehouse, old)["fact_job_data"].join(replaced, "source_file", "left_anti")
+        added |= set(published.write_parts(kept.select(*stored_schema("fact_job_data").names, F.lit("kept").alias("batch")), warehouse,
+                                           "fact_job_data", published.new_load(), "batch", "run_date"))
+    added |= set(published.write_parts(replaced, warehouse, CORRECTIONS, published.new_load()))
+    published.publish(spark, warehouse, name, added, old | set(published.parts_of(live, "land_job_data")))
+
+
+def append_warehouse(spark: SparkSession, warehouse: str, other: str, name: str) -> None:
+    """Add all rows of another warehouse, its ids moved above the stored ones.
+
+    Values that both have become repeated members until ``compact`` merges them.
+    """
+    tables, offsets, load = stored_tables(spark, other), highest_ids(stored_tables(spark, warehouse)), published.new_load()
+    added = set()
+    for table, df in tables.items():
+        moved = df.withColumns({id_col: F.col(id_col) + offsets[owner] for owner, (id_col, _) in DIMENSIONS.items() if id_col in df.columns})
+        days = ["run_date"] if table == "fact_job_data" else []
+        added |= set(published.write_parts(moved.withColumn("batch", F.lit("all")), warehouse, table, load, "batch", *days))
+    published.publish(spark, warehouse, name, added, landed_parts(spark, warehouse))
 
 
-def commit_day(spark: SparkSession, warehouse: str, day, landing: DataFrame, members: dict[str, DataFrame],
-               facts: DataFrame, stop_after: int | None = None) -> None:
-    """Write one run date: its landing rows replace the last ones, then members, facts and the log entry follow.
+def compact(spark: SparkSession, warehouse: str) -> dict[str, int]:
+    """Merge repeated members of every dimension, close id gaps, and give each fact the new ids.
 
-    Facts are written after the members that they refer to.  ``stop_after``
-    stops after that many of these steps, to exercise resuming.
+    The member with the lowest id of a value stays, and ids become 1..n in their old order.  Dimensions that are already so are left
+    alone; if all are, nothing is written.  Dimensions and facts change together.  Returns the number of changed ids by table.
     """
-    append = [lambda df=df, name=name: df.coalesce(1).write.mode("append").parquet(table_folder(warehouse, name))
-              for name, df in members.items()]
-    steps = [
-        lambda: landing.select(*POSTING_FIELDS, *LINEAGE).write.mode("overwrite").parquet(
-            table_folder(warehouse, "land_job_data")),
-        lambda: run_together(append),
-        lambda: facts.write.mode("append").partitionBy("run_date").parquet(table_folder(warehouse, "fact_job_data")),
-        lambda: spark.range(1).select(F.lit(str(day)).alias("batch")).coalesce(1).write.mode("append").parquet(
-            table_folder(warehouse, LOG)),
-    ]
-    for number, step in enumerate(steps, start=1):
-        step()
-        if number == stop_after:
-            raise LoadInterrupted(f"stopped after step {number} of batch {day}")
-
-
-def incremental_load(spark: SparkSession, warehouse: str, landing: DataFrame, job_sites: DataFrame,
-                     gazetteer: DataFrame, staging: str, stop_at: tuple[int, int] | None = None) -> DataFrame:
-    """Load landing rows one run date at a time, skipping batches already loaded.
-
-    Members are numbered and facts resolved for all pending run dates at once;
-    then each run date is committed by itself, in order.  ``stop_at`` =
-    (batch index, step) interrupts the load on purpose.  Returns the final fact table.
-    """
-    staged, days = staged_batches(spark, landing, staging)
-    done = loaded_batches(spark, warehouse)
-    pending = [day for day in days if str(day) not in done]
-    if pending:
-        waiting = F.coalesce(F.col("_run_date").cast("string"), F.lit("None")).isin([str(day) for day in pending])
-        members, facts = prepare_pending(spark, warehouse, staged.where(waiting).drop("_run_date"), job_sites, gazetteer)
-        # A run date's new members are those between the highest ids that facts refer to before and on that date.
-        top = {r["run_date"]: r for r in facts.groupBy("run_date").agg(
-            *[F.max(DIMENSIONS[name][0]).alias(name) for name in DIMENSIONS]).collect()}
-        below = dict.fromkeys(DIMENSIONS, 0)
-        for day in pending:
-            highest = {name: max(below[name], top[day][name] or 0) if day in top else below[name] for name in DIMENSIONS}
-            new = {name: df.where(F.col(DIMENSIONS[name][0]).between(below[name] + 1, highest[name]))
-                   for name, df in members.items() if highest[name] > below[name]}
-            commit_day(spark, warehouse, day, staged.where(F.col("_run_date").eqNullSafe(F.lit(day))), new,
-                       facts.where(F.col("run_date").eqNullSafe(F.lit(day))),
-                       stop_at[1] if stop_at and stop_at[0] == days.index(day) else None)
-            below = highest
-    return spark.read.parquet(table_folder(warehouse, "fact_job_data")).select(*star.FACT_JOB_DATA.fieldNames())
+    live = published.live_parts(spark, warehouse)
+    tables = read_tables(spark, warehouse, live)
+    load, added, removed, changed = published.new_load(), set(), set(), {}
+    facts = tables["fact_job_data"]
+    for table, (id_col, value_col) in DIMENSIONS.items():
+        value = "description_sha256" if table == "dim_description" else value_col
+        members = tables[table].select(F.col(id_col).alias("old_id"), F.col(value).alias("value"))
+        kept = keys.dedup_dimension(members, "value", "old_id")
+        numbered = keys.renumber_ids(kept, "value", "old_id").select(F.col("old_id").alias("kept_id"), "new_id", F.col("value").alias("kept_value"))
+        moved = (members.join(numbered, F.col("value").eqNullSafe(F.col("kept_value")))
+                 .where("old_id <> new_id").select("old_id", "new_id").checkpoint(eager=True))
+        changed[table] = moved.count()
+        if not changed[table]:
+            continue
+        rows = tables[table].join(numbered.select("kept_id", "new_id"), F.col(id_col) == F.col("kept_id")).withColumn(id_col, F.col("new_id"))
+        added |= set(published.write_parts(rows.select(*stored_schema(table).names, F.lit("all").alias("batch")), warehouse, table, load, "batch"))
+        removed |= set(published.parts_of(live, table))
+        facts = facts.join(moved, F.col(id_col) == F.col("old_id"), "left").withColumn(id_col, F.coalesce("new_id", id_col)).drop("old_id", "new_id")
+    if added:
+        size = tables["fact_job_data"].agg(F.count("*"), F.countDistinct("run_date")).first()
+        facts = spread(facts.withColumn("batch", F.lit("all")), size[0], size[1], "run_date", "unique_id")
+        added |= set(published.write_parts(facts, warehouse, "fact_job_data", load, "batch", "run_date"))
+        published.publish(spark, warehouse, f"compaction {load}", added, removed | set(published.parts_of(live, "fact_job_data")))
+    return changed

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobstar.schemas import SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from jobstar.schemas import SOURCE_SCHEMAS
+from jobstar.sources import published
 
-# Write modes by their warehouse names.
-WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+
+class TableExists(RuntimeError):
+    """Raised when a table that must be new is there already."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,17 +37,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read one warehouse table; lineage columns stored with it are kept after the declared ones."""
-    path = f"{warehouse.rstrip('/')}/{name}"
-    stored = spark.read.parquet(path)
-    declared = WAREHOUSE_SCHEMAS[name]
-    extra = [c for c in stored.columns if c not in declared.fieldNames()]
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields], *extra)
-
-
 def write_table(df: DataFrame, path: str, mode: str) -> None:
-    """Write a table in mode ``append``, ``replace`` or ``fail`` (fail raises if it exists)."""
-    if mode not in WRITE_MODES:
-        raise ValueError(f"unknown write mode {mode!r}; use one of {sorted(WRITE_MODES)}")
-    df.write.mode(WRITE_MODES[mode]).parquet(path)
+    """Write a table in mode ``append``, ``replace`` or ``fail`` (fail raises if it exists).
+
+    Readers see the new rows once all are written; until then, and if the write fails, the table stays as it was.
+    """
+    if mode not in ("append", "replace", "fail"):
+        raise ValueError(f"unknown write mode {mode!r}; use append, replace or fail")
+    spark = df.sparkSession
+    if mode == "fail" and published.published_loads(spark, path):
+        raise TableExists(f"there is a table in {path}")
+    load = published.new_load()
+    added = published.write_parts(df, path, "data", load)
+    published.publish(spark, path, load, added, published.live_parts(spark, path) if mode == "replace" else ())
+
+
+def read_written_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a table that ``write_table`` wrote."""
+    return published.read_parts(spark, path, "data", published.live_parts(spark, path), schema)

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from jobstar.operators import extract
 from jobstar.plans import warehouse as wh
-from jobstar.plans.members import read_stored, table_folder
 from jobstar.schemas import LINEAGE, POSTING_FIELDS
 from jobstar.sources import csv_landing
+from jobstar.sources.published import read_table_if_present
 
 # Keeps streaming state on disk, so that it may outgrow memory.
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,29 +82,13 @@ def ingest_landing(spark: SparkSession, objects_source: str, objects_schema: Str
             return
         parsed = csv_landing.parse_csv_objects(batch).checkpoint(eager=True)
         rejected = parsed.where(F.col("file_error").isNotNull()).select("object_key", "file_error")
-        listed = read_stored(batch.sparkSession, warehouse, REJECTED)
+        listed = read_table_if_present(batch.sparkSession, f"{warehouse}/{REJECTED}")
         if listed is not None:
             rejected = rejected.join(listed, "object_key", "left_anti")
-        rejected.write.mode("append").parquet(table_folder(warehouse, REJECTED))
+        rejected.write.mode("append").parquet(f"{warehouse}/{REJECTED}")
         rows = csv_landing.landing_from_parsed(parsed).select(*POSTING_FIELDS, *LINEAGE)
         wh.load_batch(batch.sparkSession, warehouse, rows, job_sites, gazetteer, name)
 
     query = (objects.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
-
-
-def listings_with_lineage(spark: SparkSession, warehouse: str) -> DataFrame:
-    """(object_key, record_no) and the seven listing columns of every loaded fact."""
-    tables = wh.stored_tables(spark, warehouse)
-    f = tables["fact_job_data"]
-    out = (f.join(tables["dim_job_title"], "job_title_id")
-           .join(tables["dim_company"], "company_name_id")
-           .join(tables["dim_location"].select("location_id", "location"), "location_id")
-           .join(tables["dim_job_url"], "job_url_id")
-           .join(tables["dim_date"].select("date_extracted_id", "date"), "date_extracted_id")
-           .join(tables["dim_website"].select("website_name_id", "website_name"), "website_name_id"))
-    return out.select(F.col("source_file").alias("object_key"), F.col("line_no").alias("record_no"),
-                      "job_title", "company_name", "location", "salary_range", "date", "website_name",
-                      "job_url")
-

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from jobstar.operators import checks
 from jobstar.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from jobstar.session import work_path
-from jobstar.sources.tables import write_table
+from jobstar.sources.tables import TableExists, read_written_table, write_table
 
 
 def test_planted_key_violations_are_reported(spark):
@@ -29,9 +30,12 @@ def test_planted_key_violations_are_reported(spark):
 def test_write_modes(spark):
     path = work_path(spark, "modes")
     write_table(spark.range(3), path, "fail")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(TableExists):
         write_table(spark.range(3), path, "fail")
     write_table(spark.range(2), path, "append")
-    assert spark.read.parquet(path).count() == 5
+    assert read_written_table(spark, path).count() == 5
+    with pytest.raises(PythonException):  # a replacement that fails half-way
+        write_table(spark.range(8).withColumn("id", F.udf(lambda i: 1 // (7 - i), "long")("id")), path, "replace")
+    assert read_written_table(spark, path).count() == 5
     write_table(spark.range(1), path, "replace")
-    assert spark.read.parquet(path).count() == 1
+    assert read_written_table(spark, path).count() == 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from jobstar.jobs.common import source
+from jobstar.plans import views
+from jobstar.plans.warehouse import open_warehouse
 from jobstar.schemas import CSV_OBJECTS, LANDING
 from jobstar.session import work_path
 from jobstar.streaming import ingest
@@ -40,7 +42,7 @@ def test_two_streams_load_all_their_files_and_list_rejected_ones(spark, small_di
         spark.createDataFrame(rows, CSV_OBJECTS).write.parquet(f"{root}/{stream}")
         ingest.ingest_landing(spark, f"{root}/{stream}", CSV_OBJECTS, f"{root}/warehouse", f"{root}/checkpoint-{stream}",
                               sites, gazetteer)
-    loaded = ingest.listings_with_lineage(spark, f"{root}/warehouse").collect()
+    loaded = views.listings_with_lineage(open_warehouse(spark, f"{root}/warehouse")).collect()
     assert sorted(r["object_key"][17:] for r in loaded) == ["one-good.csv", "two-good.csv"]
     rejected = spark.read.parquet(f"{root}/warehouse/{ingest.REJECTED}").collect()
     assert sorted(r["object_key"][17:] for r in rejected) == ["one-broken.csv", "two-broken.csv"]
