@@ -6,7 +6,7 @@ their hash; by pigeonhole, two such sets share a rare token or two frequent toke
 themselves and frequent ones only in pairs, which fewer documents have in common.  g grows with the size of the set, so that a
 class holds few tokens of a prefix and the pairs stay in proportion to the text.
 
-Sets that share a key are compared by size and by a bit sketch whose differences never exceed the sets' own, then by the whole sets.
+Sets that share a key are compared by size and by bit sketches whose differences never exceed the sets' own, then by the whole sets.
 A large family of near copies shares its keys.  Its members are first compared with one member per key, the one with the most frequent
 tokens.  Further pairs are only needed where a key still joins different components.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.staging import staged
@@ -26,12 +26,18 @@ from jobstar.operators.components import connected_components
 
 #: Token hashes are counted in so many buckets.
 COUNTERS = 1 << 18
-#: Bits of a set's sketch.
-SKETCH_BITS = 256
+#: Columns of a set's sketch, 64 bits each.
+BITS = ("bits0", "bits1", "bits2", "bits3")
 #: Frequent tokens of a prefix that one class should hold at most.
 CLASS_TOKENS = 8
 #: Rounds in which each key's members are compared with one of them, before all pairs that are left.
 PIVOT_ROUNDS = 2
+#: Sets that may share a key before they are compared with one of them first.
+CROWD = 16
+#: Documents whose ids may be sent to every task (16 bytes each).
+SENT_ROWS = 1_000_000
+#: Bits of a set's number in this table.
+NODE_BITS = 54
 #: Members of a key that one task compares with all others.
 BLOCK = 1000
 #: Odd multipliers that join word hashes, by place in the shingle.
@@ -82,9 +88,9 @@ def prefix_keys(found: np.ndarray, counts: np.ndarray, limit: int, percent: int)
     return np.unique(np.concatenate(keys)), len(rare)
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """Parity of the tokens in each of the sketch's bits, as four numbers."""
-    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+def sketch(found: np.ndarray, bits: int) -> np.ndarray:
+    """Parity of the tokens in each of so many bits, 64 to a number."""
+    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -106,40 +112,63 @@ def token_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(doc_id, node, n, sketch, keys, rare) for every document; equal sets have the same ``node``, empty ones NULL."""
+    """Every document's doc_id, set and keys; equal sets have the same ``digest``, empty ones NULL."""
     counts = token_counts(documents, shingle_words)
     limit = int(counts.mean() + 6 * counts.mean() ** 0.5) + 1
 
-    @F.arrow_udf("struct<node:binary,n:long,sketch:array<long>,keys:array<long>,rare:int>")
+    @F.arrow_udf(f"struct<digest:binary,n:long,{','.join(f'{b}:long' for b in BITS)},parity:array<long>,keys:array<long>,rare:long>")
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
             found = tokens(text.as_py(), shingle_words)
             keys, rare = prefix_keys(found, counts, limit, percent)
-            rows.append((xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None, len(found), sketch(found), keys.view(np.int64), rare))
-        node, n, bits, keys, rare = zip(*rows) if rows else ([],) * 5
-        return pa.StructArray.from_arrays(
-            [pa.array(node, pa.binary()), pa.array(n, pa.int64()), pa.array(bits, pa.list_(pa.int64())),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(rare, pa.int32())], ["node", "n", "sketch", "keys", "rare"])
+            rows.append((xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None, len(found), *sketch(found, 64 * len(BITS)),
+                         sketch(found, max(256, 1 << len(found).bit_length())), keys.view(np.int64), rare))
+        columns = list(zip(*rows, strict=True)) if rows else [()] * (len(BITS) + 5)
+        types = [pa.binary(), *[pa.int64()] * (len(BITS) + 1), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["digest", "n", *BITS, "parity", "keys", "rare"])
 
     return staged(documents.select("doc_id", describe(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*"), "shingle-sets")
 
 
-def may_be_alike(percent: int):
+def may_be_alike(percent: int) -> Column:
     """Whether rows a and b can be as alike as that, by their sizes and sketches."""
     size = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    apart = sum(F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    apart = sum(F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in BITS)
     return size & (apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent))
 
 
+def close_sketches(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose long sketches, in proportion to the sets, differ in no more bits than alike sets can.
+
+    The larger set's sketch may be twice as long; its halves are then laid over each other.
+    """
+    def folded(long: Column, short: Column) -> Column:
+        width = F.size(short)
+        return F.when(F.size(long) > width, F.zip_with(F.slice(long, 1, width), F.slice(long, width + 1, width), Column.bitwiseXOR)).otherwise(long)
+
+    about = nodes.select("node", "n", "parity")
+    a, b = F.col("a.parity"), F.col("b.parity")
+    apart = F.aggregate(F.zip_with(folded(a, b), folded(b, a), Column.bitwiseXOR), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    both = (pairs.select(F.col("a").alias("x"), F.col("b").alias("y")).join(about.alias("a"), F.col("x") == F.col("a.node"))
+            .join(about.alias("b"), F.col("y") == F.col("b.node")))
+    return both.where(apart * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)).select(
+        F.col("x").alias("a"), F.col("y").alias("b"))
+
+
 def verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are alike."""
+    """The pairs (a, b) of nodes whose whole sets are alike.
+
+    Texts are read again for these nodes only.  They stay where they are while the list of nodes is small enough to send to them.
+    """
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([tokens(text.as_py(), shingle_words).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id")
-    whole = staged(documents.select("doc_id", "text").join(wanted, "doc_id")
+    pairs = staged(close_sketches(pairs, nodes, percent), "close-pairs")
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node"), "wanted")
+    listed = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    whole = staged(documents.select("doc_id", "text").join(listed, "doc_id")
                    .select("node", shingles(F.col("text").cast("binary")).alias("tokens")), "verified-sets")
     both = (pairs.join(whole.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
             .join(whole.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a"))
@@ -148,6 +177,42 @@ def verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, shingle_w
     return staged(both.where(shared * 100 >= union * percent).select("a", "b"), "alike")
 
 
+def labelled(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``rows`` with ``label``, the component of ``node`` over the links so far."""
+    if links is None or links.isEmpty():
+        return rows.withColumn("label", F.col("node"))
+    members = links.select(F.col("a").alias("group"), F.explode(F.array("a", "b")).alias("node"))
+    return rows.join(connected_components(members, members), "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def crowd_pairs(crowds: DataFrame, percent: int, pivots: DataFrame | None, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs to compare within crowded keys whose members are not yet in one component, and each key's pivot.
+
+    The pivot is the member with the fewest rare tokens that is not linked to the key's last pivot.  The last round compares all
+    members of different components.
+    """
+    mixed = crowds.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    open_keys = staged(crowds.join(mixed, "key"), "open-keys")
+    if last:
+        parts = F.ceil(F.col("members") / BLOCK)
+        one = open_keys.withColumn("part", F.pmod(F.xxhash64("node"), parts)).alias("a")
+        other = open_keys.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("b")
+        met = one.join(other, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.node") < F.col("b.node")))
+    else:
+        drawn = F.lit(0)
+        choice = open_keys
+        if pivots is not None:
+            before = open_keys.join(pivots, ["key", "node"]).select("key", F.col("label").alias("before"))
+            choice, drawn = open_keys.join(before, "key", "left"), F.when(F.col("label") == F.col("before"), 1).otherwise(0)
+        # One number to compare by: linked to the last pivot, rare tokens, node.
+        rank = F.shiftleft(drawn.cast("long"), 62) + F.shiftleft(F.least("rare", F.lit(255)), NODE_BITS) + F.col("node")
+        pivots = staged(choice.groupBy("key").agg(F.min(rank).alias("rank")).select(
+            "key", F.col("rank").bitwiseAND(F.lit((1 << NODE_BITS) - 1)).alias("node")), "pivots")
+        met = open_keys.join(pivots, ["key", "node"]).alias("a").join(open_keys.alias("b"), F.col("a.key") == F.col("b.key"))
+    return met.where((F.col("a.label") != F.col("b.label")) & may_be_alike(percent)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")), pivots
+
+
 def alike_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -160,41 +225,27 @@ def alike_components(documents: DataFrame, shingle_words: int = 5, percent: int
     if not 1 <= shingle_words <= len(PLACES):
         raise ValueError(f"shingle_words must be between 1 and {len(PLACES)}")
     rows = sets(documents, shingle_words, percent)
-    nodes = staged(rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n", "sketch", "rare")]), "shingle-nodes")
-    keys = staged(rows.where("node IS NOT NULL").select("node", F.explode("keys").alias("key")).distinct(), "prefix-keys")
-    crowds = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = staged(keys.join(crowds, "key").join(nodes.drop("doc_id"), "node"), "shared-keys")
-    links = labels = pivots = None
+    about = ["n", *BITS, "rare"]
+    nodes = staged(rows.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in [*about, "parity", "keys"]])
+        .withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
+    keys = nodes.select("node", F.explode("keys").alias("key")).repartition("key")
+    shared = staged(keys.join(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key"), "shared-keys")
+    crowds = staged(shared.where(F.col("members") > CROWD).join(nodes.select("node", *about), "node"), "crowded-keys")
+    few = shared.where(F.col("members") <= CROWD).select("key", "node")
+    described = nodes.select("node", *about)
+    pairs = (few.select("key", F.col("node").alias("x")).join(few.select("key", F.col("node").alias("y")), "key").where("x < y")
+             .select("x", "y").distinct().join(described.alias("a"), F.col("x") == F.col("a.node"))
+             .join(described.alias("b"), F.col("y") == F.col("b.node")).where(may_be_alike(percent)).select(F.col("x").alias("a"), F.col("y").alias("b")))
+    links = pivots = None
     for last in [False] * PIVOT_ROUNDS + [True]:
-        current = shared if labels is None else shared.join(labels, "node", "left")
-        current = current.withColumn("label", F.col("node") if labels is None else F.coalesce("label", "node"))
-        mixed = current.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        open_keys = staged(current.join(mixed, "key"), "open-keys")
-        if last:
-            parts = F.ceil(F.col("members") / BLOCK)
-            one = open_keys.withColumn("part", F.pmod(F.xxhash64("node"), parts))
-            other = open_keys.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-            meet = ["key", "part"]
-        else:
-            candidates = open_keys.withColumn("drawn", F.lit(False))
-            if pivots is not None:  # a key's next pivot is none of those that the last one is linked to
-                known = pivots.drop("label").join(labels, "node", "left").select("key", F.coalesce("label", "node").alias("pivot_label"))
-                candidates = open_keys.join(known, "key", "left").withColumn("drawn", F.coalesce(F.expr("label = pivot_label"), F.lit(False)))
-            one = pivots = staged(candidates.groupBy("key").agg(
-                F.min(F.struct("drawn", "rare", "node", "n", "sketch", F.col("label").alias("old_label"))).alias("pivot"))
-                .select("key", "pivot.node", "pivot.n", "pivot.sketch", F.col("pivot.old_label").alias("label")), "pivots")
-            other, meet = open_keys, ["key"]
-        different = (F.col("a.label") != F.col("b.label")) & ((F.col("a.node") < F.col("b.node")) if last else F.lit(True))
-        pairs = staged(one.alias("a").join(other.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in meet])
-                       .where(different & may_be_alike(percent))
-                       .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "candidates")
-        found = verified(pairs, documents, nodes, shingle_words, percent)
+        crowded, pivots = crowd_pairs(labelled(crowds, links), percent, pivots, last)
+        # The first round also takes all pairs of keys that few sets share.
+        candidates = staged((crowded if links is not None else crowded.union(pairs)).distinct(), "candidates")
+        found = verified(candidates, documents, nodes, shingle_words, percent)
         links = found if links is None else links.union(found)
-        members = links.select(F.col("a").alias("group"), F.explode(F.array("a", "b")).alias("node"))
-        labels = staged(connected_components(members, members), "alike-labels")
-    grouped = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = labelled(nodes.select("node", "digest", "doc_id"), links)
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    components = grouped.join(smallest, "label").select("node", "component_id")
-    return rows.select("doc_id", "node", F.col("n").alias("n_shingles")).join(components, "node", "left").select(
+    components = grouped.join(smallest, "label").select("digest", "component_id")
+    return rows.select("doc_id", "digest", F.col("n").alias("n_shingles")).join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
