@@ -111,13 +111,11 @@ CONFORM_SCHEMA_SQL = f"SELECT DISTINCT source_file, line_no, column_name, length
 
 
 def quarantine_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows set aside before loading, with their reasons; accepted and quarantined rows are
-    written apart and their counts logged."""
+    """Rows set aside before loading, with their reasons; accepted rows, quarantined rows and the count of each are written apart."""
     rows = landing(spark, data_dir)
     accepted, quarantined = validation.split_quarantine(rows)
     root = work_path(spark, "quarantine")
-    accepted.write.parquet(f"{root}/accepted")
-    quarantined.write.parquet(f"{root}/quarantined")
+    validation.write_counted({"accepted": accepted, "quarantined": quarantined}, root)
     return spark.read.parquet(f"{root}/quarantined").select(*LINEAGE, "reasons").dropDuplicates(list(LINEAGE))
 
 

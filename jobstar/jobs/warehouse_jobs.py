@@ -278,20 +278,25 @@ CHECK_FOREIGN_KEYS_SQL = ("SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NUL
 
 # ---------------------------------------------------------------- key maintenance
 
-def _stored_and_batch(spark: SparkSession, data_dir: str):
+def _stored_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored company dimension, and the later rows' members with their first appearance."""
     rows = ordered_rows(spark, data_dir, "company_name")
     before = run_date(F.col("source_file")) < F.lit(BATCH_CUTOFF).cast("date")
     stored_rows = rows.where(before)
     batch_rows = rows.where(~before | run_date(F.col("source_file")).isNull())
     stored = dims.build_dimension(stored_rows, "company_name", "company_name_id")
-    batch_members = dims.members_by_first_appearance(batch_rows, "company_name")
-    batch = dims.number_members(batch_members, "company_name", "company_name_id")
-    return stored, batch, batch_members
+    return stored, dims.members_by_first_appearance(batch_rows, "company_name")
+
+
+def _stored_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored company dimension and that of the later rows, numbered on its own."""
+    stored, members = _stored_and_members(spark, data_dir)
+    return stored, dims.number_members(members, "company_name", "company_name_id")
 
 
 def offset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch company ids moved above the largest stored id."""
-    stored, batch, _ = _stored_and_batch(spark, data_dir)
+    stored, batch = _stored_and_batch(spark, data_dir)
     offset = keys.stored_max_id(stored, "company_name_id")
     return keys.offset_ids(batch.select("company_name_id", "company_name"), "company_name_id", offset)
 
@@ -308,7 +313,7 @@ FROM ({_BATCH_DIM_SQL}) b
 
 def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifted batch members that are not stored yet (ids keep gaps)."""
-    stored, batch, _ = _stored_and_batch(spark, data_dir)
+    stored, batch = _stored_and_batch(spark, data_dir)
     return keys.new_dimension_members(batch.select("company_name_id", "company_name"), stored,
                                       "company_name", "company_name_id")
 
@@ -321,7 +326,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_STORED_DIM_SQL}) s WHERE s.company_name IS NO
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored members keep their ids; unseen batch members continue densely."""
-    stored, _, batch_members = _stored_and_batch(spark, data_dir)
+    stored, batch_members = _stored_and_members(spark, data_dir)
     added = keys.upsert_members(stored, batch_members, "company_name", "company_name_id")
     return stored.unionByName(added.select("company_name_id", "company_name"))
 
@@ -331,7 +336,7 @@ UPSERT_DIMENSION_SQL = BUILD_DIMENSION_SQL
 
 def union_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and shifted batch rows, one per name, the stored row winning."""
-    stored, batch, _ = _stored_and_batch(spark, data_dir)
+    stored, batch = _stored_and_batch(spark, data_dir)
     offset = keys.stored_max_id(stored, "company_name_id")
     shifted = keys.offset_ids(batch, "company_name_id", offset)
     return keys.union_keep_first(stored, shifted, "company_name", "company_name_id")
@@ -345,7 +350,7 @@ SELECT o.company_name_id, o.company_name, 'batch' FROM ({NEW_DIMENSION_MEMBERS_S
 
 
 def _appended(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored, batch, _ = _stored_and_batch(spark, data_dir)
+    stored, batch = _stored_and_batch(spark, data_dir)
     offset = keys.stored_max_id(stored, "company_name_id")
     shifted = keys.offset_ids(batch.select("company_name_id", "company_name"), "company_name_id", offset)
     return stored.unionByName(shifted)

@@ -8,7 +8,7 @@ markers already turned into NULL, and NULL never violates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobstar.functions.calendar import parse_timestamp
@@ -61,3 +61,14 @@ def write_conformed(rows: DataFrame, path: str, mode: str = "errorifexists") ->
     typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in LANDING.fields])
     typed.write.mode(mode).parquet(path)
 
+
+def write_counted(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
+    """Write each table below ``root`` and count its rows on the way; the counts are returned and written as ``counts``."""
+    counts = {}
+    for name, df in tables.items():
+        seen = Observation(name)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/{name}")
+        counts[name] = seen.get["rows"]
+    spark = df.sparkSession
+    spark.createDataFrame(list(counts.items()), "table_name string, rows bigint").coalesce(1).write.parquet(f"{root}/counts")
+    return counts

@@ -29,6 +29,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# As above, but an empty text stays apart from NULL: the writer quotes it.
+CSV_READ_EXACT = CSV_READ_OPTIONS | {"nullValue": "\0"}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

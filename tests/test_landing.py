@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
+
+from jobstar.operators import validation
 from jobstar.schemas import LANDING
 from jobstar.session import work_path
 from jobstar.sources import csv_landing, files, objects
@@ -106,3 +109,26 @@ def test_read_objects_from_a_raw_zone(spark, tmp_path_factory):
     assert sorted(r.object_key for r in listed.collect()) == sorted(k for k, _ in DROPS)
     parsed = csv_landing.read_landing_csv(listed).collect()
     assert len(parsed) == 4
+
+
+def test_rows_are_counted_while_they_are_written(spark):
+    root = work_path(spark, "counted")
+    assert validation.write_counted({"accepted": spark.range(5), "quarantined": spark.range(0)}, root) == {"accepted": 5, "quarantined": 0}
+    assert spark.read.parquet(f"{root}/accepted").count() == 5
+    assert {tuple(r) for r in spark.read.parquet(f"{root}/counts").collect()} == {("accepted", 5), ("quarantined", 0)}
+
+
+def test_empty_text_and_null_stay_apart_in_csv(spark):
+    path = work_path(spark, "exact")
+    rows = [("", None), (None, ""), ("a,b", "N/A")]
+    files.write_csv(spark.createDataFrame(rows, "a string, b string"), path)
+    back = spark.read.schema("a string, b string").options(**files.CSV_READ_EXACT).csv(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_long_files_are_parsed_in_small_frames(monkeypatch):
+    monkeypatch.setattr(csv_landing, "RECORDS_PER_FRAME", 2)
+    good = "job_url,job_title\n" + "".join(f"u{i},t\n" for i in range(5))
+    frames = list(csv_landing._parse_batches([pd.DataFrame({"object_key": ["good", "bad", "none"], "body": [good, good + "x\n", None]})]))
+    assert [len(f) for f in frames] == [2, 2, 1, 1]
+    assert [f.record_no.iloc[0] for f in frames[:3]] == [1, 3, 5] and frames[3].file_error[0] == "record 6 has 1 fields, header has 2"
