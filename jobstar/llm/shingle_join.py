@@ -33,7 +33,7 @@ CLASS_TOKENS = 8
 #: Rounds in which each key's members are compared with one of them, before all pairs that are left.
 PIVOT_ROUNDS = 2
 #: Sets that may share a key before they are compared with one of them first.
-CROWD = 16
+CROWD = 4
 #: Documents whose ids may be sent to every task (16 bytes each).
 SENT_ROWS = 1_000_000
 #: Bits of a set's number in this table.
