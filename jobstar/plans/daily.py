@@ -53,10 +53,7 @@ def daily_run(spark: SparkSession, day: dt.date, sources: dict[str, DataFrame],
     todays = detail.where(F.to_date(F.col("captured_at")) == F.lit(day))
     links = extract.selected_links(sources["result_pages"], sources["search_terms"], sources["site_rules"])
     records = extract.capture_records(links, todays, sources["site_rules"]).checkpoint(eager=True)
-    stamp = F.col("date_extracted")
-    (records.drop("capture_id").withColumns({"year": F.year(stamp), "month": F.month(stamp), "day": F.dayofmonth(stamp)})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**files.CSV_WRITE_OPTIONS)
-     .partitionBy("site", "year", "month", "day").csv(f"{raw_zone}/captured"))
+    files.write_site_days(records.drop("capture_id"), f"{raw_zone}/captured", F.col("site"), F.col("date_extracted"))
     summary.append(("captured", records.count()))
 
     drops = sources["csv_objects"].where(run_date_of(F.col("object_key")) == F.lit(day))

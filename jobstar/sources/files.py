@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,3 +68,35 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("site", "year", "m
     every other folder is left unchanged (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
+
+
+def write_site_days(df: DataFrame, path: str, site: Column, day: Column) -> None:
+    """Write CSV files into plain folders ``site/YYYY/MM/DD`` below ``path``; rows without a day go to ``site/undated``.
+
+    All files are written first and then moved into place folder by folder.  A folder that exists already is replaced: its old
+    files move to ``_replaced`` below ``path``, which readers skip.  Other folders stay as they are.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    folder = F.concat(site, F.lit("/"), F.coalesce(F.date_format(day, "yyyy/MM/dd"), F.lit("undated")))
+    incoming = f"{path}/_incoming/{run}"
+    df.withColumn("_folder", folder).write.options(**CSV_WRITE_OPTIONS).partitionBy("_folder").csv(incoming)
+    location = spark._jvm.org.apache.hadoop.fs.Path
+    system = location(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(old: str, new: str) -> None:
+        system.mkdirs(location(new).getParent())
+        if not system.rename(location(old), location(new)):
+            raise OSError(f"could not move {old} to {new}")
+
+    for found in system.listStatus(location(incoming)):
+        name = found.getPath().getName()
+        if name.startswith("_folder="):
+            target = unquote(name.removeprefix("_folder="))
+            if system.exists(location(f"{path}/{target}")):
+                move(f"{path}/{target}", f"{path}/_replaced/{run}/{target}")
+            move(f"{incoming}/{name}", f"{path}/{target}")
+
+
+def read_site_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``write_site_days`` wrote; an empty text stays apart from NULL."""
+    return spark.read.options(**CSV_READ_EXACT).option("recursiveFileLookup", "true").schema(schema).csv(path)
