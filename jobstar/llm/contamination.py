@@ -2,7 +2,8 @@
 
 Documents are read in shards.  A shard's words form one sequence whose suffixes are sorted by their first
 ``window`` words; every suffix of the benchmark items is then looked up by binary search, which gives the
-places where the item's next ``window`` words occur.  Places that continue each other form one longer verbatim match.
+places where the item's next ``window`` words occur.  Places that continue each other in the same item form one longer verbatim
+match.
 A suffix whose first two words follow each other in no item cannot match and is left out of the array.
 
 The benchmark travels to the tasks in blocks of bounded size.  A larger benchmark takes more passes over the
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from jobstar.llm.staging import staged
 
-#: Characters of benchmark text that one pass over the documents looks for.
-BLOCK_CHARS = 20_000_000
+#: Bytes of benchmark text that one pass over the documents looks for.  Their index takes about 10 times as much memory.
+BLOCK_CHARS = 8_000_000
 #: Words whose suffixes are sorted at once.
 SHARD_WORDS = 1_000_000
 
@@ -45,13 +46,18 @@ class ItemSuffixes:
 
     numbers: dict[bytes, int]   # word to number, from 1
     pairs: np.ndarray           # whether a hashed pair of word numbers starts a window
-    low: np.ndarray             # windows, padded with the lowest number
-    high: np.ndarray            # windows, padded with the highest number
+    windows: np.ndarray         # word numbers of each window, 0 after its end
     lengths: np.ndarray         # words in each window
-    places: np.ndarray          # first item and position that each window has
-    holders: np.ndarray         # items with each window, window after window
-    held: np.ndarray            # where each window's items start in ``holders``
-    item_ids: list[str]
+    sources: np.ndarray         # where each window occurs in the items, as if they followed each other, window after window
+    held: np.ndarray            # where each window's sources start in ``sources``
+    starts: np.ndarray          # where each item starts
+    item_ids: list[str]         # id of each item, by start
+
+    def sources_of(self, window: int) -> np.ndarray:
+        return self.sources[self.held[window]:self.held[window + 1]]
+
+    def item_of(self, sources: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, sources, "right") - 1
 
     @staticmethod
     def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -60,33 +66,41 @@ class ItemSuffixes:
     @classmethod
     def build(cls, items: list[tuple[str, bytes | None]], window: int) -> ItemSuffixes:
         numbers: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        item_ids = sorted({item_id for item_id, _ in items})
-        order = {item_id: i for i, item_id in enumerate(item_ids)}
-        for item_id, text in items:
-            item = [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)]
-            for start in range(max(1, len(item) - window + 1) if item else 0):
-                found.setdefault(tuple(item[start:start + window]), []).append((order[item_id], start))
-        low = np.zeros((len(found), window), np.int64)
-        high = np.full((len(found), window), len(numbers) + 1, np.int64)
+        parts, starts, item_ids = [], [0], []
+        for item_id, text in sorted(items, key=lambda item: (item[0], item[1] or b"")):
+            words = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)], np.int32)
+            if len(words):
+                parts.append(np.concatenate((words, np.zeros(window, np.int32))))
+                starts.append(starts[-1] + len(parts[-1]))
+                item_ids.append(item_id)
+        text = np.concatenate([np.zeros(0, np.int32), *parts])
+        starts = np.array(starts[:-1], np.int64)
+        size = np.diff(np.append(starts, len(text))) - window
+        sources = np.flatnonzero(text)
+        item = np.searchsorted(starts, sources, "right") - 1
+        sources = sources[(sources == starts[item]) | (sources - starts[item] <= size[item] - window)]
+        if not len(sources):
+            return cls({}, np.zeros(1 << 22, bool), np.zeros((0, window), np.int32), sources, sources, np.zeros(1, np.int64), starts, item_ids)
+        order = np.lexsort([text[sources + i] for i in reversed(range(window))])
+        sources = sources[order]
+        new = np.zeros(len(sources), bool)
+        new[0] = True
+        for i in range(window):
+            column = text[sources + i]
+            new[1:] |= column[1:] != column[:-1]
+        first = np.flatnonzero(new)
+        windows = np.stack([text[sources[first] + i] for i in range(window)], axis=1)
+        lengths = (windows > 0).sum(axis=1)
         pairs = np.zeros(1 << 22, bool)
-        for i, key in enumerate(found):
-            low[i, :len(key)] = high[i, :len(key)] = key
-            if len(key) == 1:
-                pairs[:] = True
-        if window > 1:
-            pairs[cls.pair(low[:, 0], low[:, 1])] = True
-        else:
+        if lengths.min() == 1:
             pairs[:] = True
-        owners = [sorted({item for item, _ in places}) for places in found.values()]
-        return cls(numbers, pairs, low, high, np.array([len(k) for k in found], np.int64),
-                   np.array([p[0] for p in found.values()], np.int64).reshape(-1, 2),
-                   np.array([i for o in owners for i in o], np.int64),
-                   np.cumsum([0, *map(len, owners)]), item_ids)
+        else:
+            pairs[cls.pair(windows[:, 0].astype(np.int64), windows[:, 1].astype(np.int64))] = True
+        return cls(numbers, pairs, windows, lengths, sources, np.append(first, len(sources)), starts, item_ids)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place, window) of every window that occurs in a sequence of word numbers, 0 for unknown words."""
-        window = self.low.shape[1]
+        window = self.windows.shape[1]
         padded = np.concatenate((words, np.zeros(window, np.int64)))
         suffixes = np.flatnonzero((words > 0) & self.pairs[self.pair(words, padded[1:len(words) + 1])])
         if not len(suffixes) or not len(self.lengths):
@@ -97,7 +111,7 @@ class ItemSuffixes:
         def packed(columns) -> list[np.ndarray]:
             keys = []
             for first in range(0, window, per_key):
-                key = columns(first).copy()
+                key = columns(first).astype(np.int64)
                 for i in range(first + 1, first + per_key):
                     key = key << bits | (columns(i) if i < window else 0)
                 keys.append(key)
@@ -121,13 +135,40 @@ class ItemSuffixes:
                 above = np.where(open_ & ~less, middle, above)
             return below
 
-        first = position(packed(lambda i: self.low[:, i]), False)
-        count = position(packed(lambda i: self.high[:, i]), True) - first
+        after = len(self.numbers) + 1
+        first = position(packed(lambda i: self.windows[:, i]), False)
+        count = position(packed(lambda i: np.where(i < self.lengths, self.windows[:, i], after)), True) - first
         windows = np.repeat(np.arange(len(count)), count)
         within = np.arange(len(windows)) - np.repeat(np.cumsum(count) - count, count)
         return suffixes[order[first[windows] + within]], windows
 
 
+def longest_match(places: np.ndarray, windows: np.ndarray, index: ItemSuffixes) -> dict:
+    """The longest run of words that a document shares with an item, the first of several.  Windows are sorted by place.
+
+    Keeps, for each source of the windows at one place, where its match began, and extends those that go on at the next place.
+    """
+    best, last = (0, 0, 0), -2
+    open_sources = open_begins = np.zeros(0, np.int64)
+    cuts = np.append(np.flatnonzero(np.diff(places, prepend=-1)), len(places))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        place = int(places[a])
+        found = [index.sources_of(w) for w in windows[a:b]]
+        sources = np.concatenate(found)
+        ends = place + np.repeat(index.lengths[windows[a:b]], [len(f) for f in found])
+        order = np.argsort(sources)
+        sources, ends, begins = sources[order], ends[order], np.full(len(sources), place)
+        if place == last + 1:
+            _, here, before = np.intersect1d(sources, open_sources + 1, assume_unique=True, return_indices=True)
+            begins[here] = open_begins[before]
+        top = int(np.argmax(ends - begins))
+        if ends[top] - begins[top] > best[0]:
+            best = int(ends[top] - begins[top]), int(begins[top]), int(sources[top] - place + begins[top])
+        last, open_sources, open_begins = place, sources, begins
+    item = int(index.item_of(np.array([best[2]]))[0])
+    return {"n_words": best[0], "start": best[1], "item_id": index.item_ids[item], "item_start": best[2] - int(index.starts[item])}
+
+
 def describe(size: int, places: np.ndarray, windows: np.ndarray, index: ItemSuffixes) -> dict:
     """The overlap of one document of ``size`` words from its places and windows, both by place."""
     out = {"n_words": size, "spans": [], "items": [], "longest": None}
@@ -138,17 +179,9 @@ def describe(size: int, places: np.ndarray, windows: np.ndarray, index: ItemSuff
         new = np.flatnonzero(np.append(True, places[1:] > ends[:-1]))
         out["spans"] = [{"start": int(a), "end": int(b)}
                         for a, b in zip(places[new], ends[np.append(new[1:], len(places)) - 1], strict=True)]
-        kinds = np.unique(windows)
-        holders = np.unique(np.concatenate([index.holders[index.held[w]:index.held[w + 1]] for w in kinds]))
-        out["items"] = [index.item_ids[i] for i in holders]
-        item, start = index.places[windows].T
-        chain = np.append(0, np.cumsum((np.diff(places) != 1) | (np.diff(item) != 0) | (np.diff(start) != 1)))
-        first = np.flatnonzero(np.append(True, np.diff(chain) > 0))
-        last = np.append(first[1:], len(places)) - 1
-        length = places[last] + index.lengths[windows[last]] - places[first]
-        best = first[np.argmax(length)]
-        out["longest"] = {"n_words": int(length.max()), "start": int(places[best]),
-                          "item_id": index.item_ids[item[best]], "item_start": int(start[best])}
+        holders = np.unique(np.concatenate([index.item_of(index.sources_of(w)) for w in np.unique(windows)]))
+        out["items"] = sorted({index.item_ids[i] for i in holders})
+        out["longest"] = longest_match(places, windows, index)
     return out
 
 

@@ -342,3 +342,41 @@ def test_places_of_many_matches(spark):
     for row in found:
         expected = [(m.start(), 2, m.end(), f"kind:{m.start()}:{m.end()}", m[0]) for m in re.finditer("a+b", texts[row.i]) if len(m[0]) < 4]
         assert [tuple(s) for s in row.spans] == expected
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_overlaps_equal_a_plain_search(seed):
+    draw, window = random.Random(seed), 2 + seed % 3
+
+    def some(n: int) -> list[str]:
+        return [draw.choice("abc") for _ in range(n)]
+
+    items = [(str(i), some(draw.randrange(9))) for i in range(6)]
+    items += [("0", some(7)), ("shared", some(2) + items[2][1] + some(2))]
+    documents = [some(draw.randrange(25)) for _ in range(30)]
+    index = contamination.ItemSuffixes.build([(i, " ".join(words).encode()) for i, words in items], window)
+    for words, found in zip(documents, contamination.overlaps([" ".join(d).encode() for d in documents], index), strict=True):
+        hit, ids, longest = set(), set(), 0
+        for item_id, item in items:
+            least = min(window, len(item))
+            for size in range(least, len(item) + 1) if item else ():
+                runs = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)}
+                for start in range(len(words) - size + 1):
+                    if tuple(words[start:start + size]) in runs:
+                        hit |= {*range(start, start + size)}
+                        ids.add(item_id)
+                        longest = max(longest, size)
+        assert {i for s in found["spans"] for i in range(s["start"], s["end"])} == hit and found["items"] == sorted(ids)
+        match = found["longest"]
+        assert (match["n_words"] if match else 0) == longest
+        if match:
+            run = words[match["start"]:match["start"] + longest]
+            assert any(match["item_id"] == i and item[match["item_start"]:match["item_start"] + longest] == run for i, item in items)
+
+
+def test_a_shared_passage_does_not_cut_a_match_short(spark):
+    item = prose(5, 40)
+    shared = " ".join(item.split()[12:28])
+    items = spark.createDataFrame([("a", f"{prose(6, 9)} {shared} {prose(7, 9)}"), ("b", item)], "item_id string, text string")
+    found = contamination.with_overlap(spark.createDataFrame([(1, item)], "doc_id long, text string"), items, "o").first()["o"]
+    assert tuple(found["longest"]) == (40, 0, "b", 0)
