@@ -97,7 +97,7 @@ def letter_triples(text: str) -> np.ndarray:
 
 @dataclass
 class KnownTriples:
-    """The letter triples of the known languages, and the share of them that a text in one of these languages has at least."""
+    """The letter triples of a language, and the share of them that a text in this language has at least."""
 
     seen: np.ndarray
     limit: float
@@ -105,16 +105,18 @@ class KnownTriples:
     @classmethod
     def learn(cls, texts: list[str]) -> KnownTriples:
         """Learn triples from two thirds of the texts.  The limit is half of the lowest share among the others."""
-        known = cls(np.zeros(1 << 24, bool), 0.0)
+        seen = np.zeros(1 << 24, bool)
         for i, text in enumerate(texts):
             if i % 3 or len(texts) < 3:
-                known.seen[letter_triples(text)] = True
+                seen[letter_triples(text)] = True
+        known = cls(np.packbits(seen, bitorder="little"), 0.0)
         known.limit = min((known.share(t) / 2 for t in texts[::3]), default=np.inf)
         return known
 
     def share(self, text: str) -> float:
         triples = letter_triples(text)
-        return float((self.seen[triples].sum() + TRUSTED) / (len(triples) + TRUSTED))
+        known = self.seen[triples >> 3] >> (triples & 7).astype(np.uint8) & 1
+        return float((known.sum() + TRUSTED) / (len(triples) + TRUSTED))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -164,15 +166,31 @@ def languages(documents: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """``documents``, all columns, without texts in no known language: those without letters, or with mostly unfamiliar ones.
+    """``documents``, all columns, without texts in no known language: those without letters, and those that look unlike it.
 
-    Known are the languages of labelled documents.  Texts that mix them stay.
+    Known are the languages of labelled documents.  The classifiers always name one of them, so a text must also consist mostly of
+    letter triples that are familiar in the language predicted for it.  For an ambiguous text, which may mix languages, triples of any
+    known language count.
     """
-    learned = KnownTriples.learn([r["text"] for r in labelled_sample(documents)])
-    model = documents.sparkSession.sparkContext.broadcast(learned)
+    rows = labelled_sample(documents)
+    texts: dict[str, list[str]] = {}
+    for row in rows:
+        texts.setdefault(row["lang"], []).append(row["text"])
+    known = {lang: KnownTriples.learn(of_lang) for lang, of_lang in texts.items()}
+    every = np.bitwise_or.reduce([k.seen for k in known.values()]) if known else None
+    classifier = LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    model = documents.sparkSession.sparkContext.broadcast((classifier, known, every))
+
+    def recognised(text: str) -> bool:
+        classifier, known, every = model.value
+        language, _, ambiguous = classifier.predict(text)
+        if language not in known:
+            return False
+        expected = known[language]
+        return (KnownTriples(every, expected.limit) if ambiguous else expected).share(text) >= expected.limit
 
     @F.arrow_udf("boolean")
-    def familiar(texts: pa.Array) -> pa.Array:
-        return pa.array([model.value.share(t.as_py() or "") >= model.value.limit for t in texts], pa.bool_())
+    def keep(texts: pa.Array) -> pa.Array:
+        return pa.array([recognised(t.as_py() or "") for t in texts], pa.bool_())
 
-    return documents.where(F.col("text").rlike(r"\p{L}")).where(familiar("text"))
+    return documents.where(F.col("text").rlike(r"\p{L}")).where(keep("text"))
