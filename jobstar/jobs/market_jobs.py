@@ -147,3 +147,21 @@ SELECT DISTINCT view_name, job_title, company_name, location, salary_range,
 FROM ({LANDING_SQL}) JOIN (VALUES {", ".join(f"('{v}', '{t}')" for v, t in views.ROLE_VIEWS.items())}) t(view_name, txt)
   ON contains(job_title, txt)
 """
+
+
+def vacancy_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role, the share of postings that are still advertised after each number of days."""
+    return market.vacancy_durations(landing(spark, data_dir))
+
+
+VACANCY_DURATIONS_SQL = f"""
+WITH d AS (SELECT job_url, job_title, {_DAY_SQL} AS run FROM ({LANDING_SQL})),
+p AS (SELECT job_url, min(run) AS first, max(run) AS last FROM d WHERE job_url IS NOT NULL GROUP BY job_url),
+r AS (SELECT DISTINCT job_url, role FROM d JOIN (VALUES ('cloud', 'Cloud'), ('analyst', 'Analyst'), ('data_engineering', 'Data Engineer'))
+        t(role, txt) ON contains(job_title, txt) WHERE job_url IS NOT NULL),
+l AS (SELECT role, CAST(last - first AS INTEGER) AS days, (SELECT max(run) FROM d) - last > 14 AS gone
+      FROM p JOIN r USING (job_url) WHERE last IS NOT NULL),
+c AS (SELECT role, days, count(*) AS closed FROM l WHERE gone GROUP BY role, days),
+k AS (SELECT c.role, c.days, (SELECT count(*) FROM l WHERE l.role = c.role AND l.days >= c.days) AS at_risk, c.closed FROM c)
+SELECT role, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY role ORDER BY days) AS share_open FROM k
+"""

@@ -192,3 +192,28 @@ def local_market(placed: DataFrame, radius_km: float = 50.0) -> DataFrame:
     nearby = (near.join(there.select(F.col("place").alias("_near"), "job_url"), "_near")
               .select("place", "job_url").distinct().groupBy("place").agg(F.count(F.lit(1)).alias("nearby_postings")))
     return local.join(nearby, "place").select("place", "latitude", "longitude", "local_postings", "nearby_postings")
+
+
+def vacancy_durations(rows: DataFrame, closed_after: int = 14) -> DataFrame:
+    """Per role, how long postings stay advertised: a survival curve that counts open postings too.
+
+    A posting lasts from its first to its last run date.  It has closed if it was last seen more than ``closed_after`` days before the
+    latest run date of all rows; else its duration is a lower bound.  Returns (role, days, at_risk, closed, share_open), a row for
+    each duration at which postings closed.  Postings without a readable run date are left out.
+    """
+    dated = rows.select("job_url", "job_title", run_date(F.col("source_file")).alias("run"))
+    latest = dated.agg(F.max("run")).first()[0]
+    titled = dated.where(F.col("job_url").isNotNull()).groupBy("job_url", "job_title").agg(
+        F.min("run").alias("first"), F.max("run").alias("last"))
+    postings = titled.groupBy("job_url").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_set(role_names(F.col("job_title"))))).alias("roles"))
+    lasting = postings.where(F.col("last").isNotNull()).select(
+        F.explode("roles").alias("role"), F.date_diff("last", "first").alias("days"),
+        (F.date_diff(F.lit(latest).cast("date"), "last") > closed_after).alias("gone"))
+    # One row per role and day: the windows below are as small as the time span.
+    by_days = lasting.groupBy("role", "days").agg(F.count("*").alias("postings"), F.count_if("gone").alias("closed"))
+    longer = Window.partitionBy("role").orderBy(F.desc("days"))
+    at_risk = by_days.withColumn("at_risk", F.sum("postings").over(longer)).where(F.col("closed") > 0)
+    shorter = Window.partitionBy("role").orderBy("days")
+    return at_risk.select("role", "days", "at_risk", "closed",
+                          F.product(1 - F.col("closed") / F.col("at_risk")).over(shorter).alias("share_open"))
