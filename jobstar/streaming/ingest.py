@@ -22,14 +22,13 @@ REJECTED = "_rejected_files"
 
 
 def _files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
-    """Parquet files arriving in a folder; ``folder/pattern`` restricts the stream to matching names."""
-    folder, _, pattern = path.rpartition("/") if path.endswith(".parquet") else (path, "", "")
+    """Parquet files of a table as they arrive; ``x.parquet`` may be a folder of files or one file."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # A stream takes a single file only where the path is a pattern; this one matches just that name.
+    return reader.parquet(f"{folder}/{{{name}}}" if name.endswith(".parquet") else path)
 
 
 def _run(query) -> None:
