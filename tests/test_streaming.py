@@ -7,7 +7,7 @@ import datetime as dt
 from jobstar.jobs.common import source
 from jobstar.plans import views
 from jobstar.plans.warehouse import open_warehouse
-from jobstar.schemas import CSV_OBJECTS, LANDING
+from jobstar.schemas import CSV_OBJECTS, DETAIL_PAGES, LANDING
 from jobstar.session import work_path
 from jobstar.streaming import ingest
 
@@ -46,3 +46,14 @@ def test_two_streams_load_all_their_files_and_list_rejected_ones(spark, small_di
     assert sorted(r["object_key"][17:] for r in loaded) == ["one-good.csv", "two-good.csv"]
     rejected = spark.read.parquet(f"{root}/warehouse/{ingest.REJECTED}").collect()
     assert sorted(r["object_key"][17:] for r in rejected) == ["one-broken.csv", "two-broken.csv"]
+
+
+def test_streams_read_a_table_that_is_one_file_or_a_folder_of_files(spark, small_dir):
+    root = work_path(spark, "stream-folder")
+    pages = source(spark, small_dir, "detail_pages")
+    pages.repartition(3).write.parquet(f"{root}/tables/detail_pages.parquet")
+    ids = sorted(r.capture_id for r in pages.select("capture_id").collect())
+    for number, table in enumerate((f"{root}/tables/detail_pages.parquet", f"{small_dir}/detail_pages.parquet")):
+        ingest.capture_pages(spark, table, DETAIL_PAGES, source(spark, small_dir, "site_rules"), f"{root}/sink-{number}",
+                             f"{root}/checkpoint-{number}")
+        assert sorted(r.capture_id for r in spark.read.parquet(f"{root}/sink-{number}").collect()) == ids
