@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from jobstar.functions.urls import run_date, site_of_key
 
+# A file with quoted line breaks is read by one task, so files are kept short.
+ROWS_PER_CSV_FILE = 20_000
+
 # Writer and reader options that keep every value exact through a CSV round trip:
 # quotes doubled inside quoted fields, no white-space trimming, multi-line records.
 CSV_WRITE_OPTIONS = {
@@ -20,6 +23,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
+    "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 CSV_READ_OPTIONS = {

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobstar.operators import validation
 from jobstar.schemas import LANDING
@@ -132,3 +134,12 @@ def test_long_files_are_parsed_in_small_frames(monkeypatch):
     frames = list(csv_landing._parse_batches([pd.DataFrame({"object_key": ["good", "bad", "none"], "body": [good, good + "x\n", None]})]))
     assert [len(f) for f in frames] == [2, 2, 1, 1]
     assert [f.record_no.iloc[0] for f in frames[:3]] == [1, 3, 5] and frames[3].file_error[0] == "record 6 has 1 fields, header has 2"
+
+
+def test_large_csv_output_is_cut_into_short_files(spark):
+    path = work_path(spark, "short-files")
+    rows = files.ROWS_PER_CSV_FILE + 1
+    files.write_csv(spark.range(0, rows, 1, 1).select(F.col("id").cast("string").alias("a")), path)
+    back = files.read_csv(spark, path, StructType().add("a", "string"))
+    assert len(back.inputFiles()) == 2
+    assert back.distinct().count() == rows
