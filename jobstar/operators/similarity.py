@@ -7,8 +7,7 @@ one shingle).  Similarity is the Jaccard index of two shingle sets.
 Plan:
 
 1. Each distinct description gets its shingle set as 64-bit hashes and a
-   MinHash signature of ``bands * rows`` values, all as native array
-   expressions.
+   MinHash signature of ``bands * rows`` values.
 2. Each signature band is hashed to a bucket; descriptions sharing a bucket
    in any band are candidates (with 20 bands of 5 rows, a pair of
    similarity 0.9 becomes a candidate with probability above 0.9999, one of
@@ -25,11 +24,17 @@ verification join.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHINGLE_WORDS = 5
 
+# Hashes that are mixed with all seeds at a time, so that a very long text needs no more memory than others.
+HASHES_AT_ONCE = 4096
+
 
 def words(text: Column) -> Column:
     """Lower-cased maximal runs of non-white-space characters."""
@@ -50,9 +55,30 @@ def shingle_hashes(w: Column, size: int = SHINGLE_WORDS) -> Column:
 
 
 def minhash(hashes: Column, functions: int) -> Column:
-    """MinHash signature: for each of ``functions`` seeded hashes, the minimum over the set."""
-    seeds = F.sequence(F.lit(0), F.lit(functions - 1))
-    return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, seed))))
+    """MinHash signature: for each of ``functions`` seeded hashes, the minimum over the set.
+
+    The seeded hash of ``h`` is ``xxhash64(h, seed)``; its last step is done for all seeds of a set together.
+    """
+    seeds = np.arange(functions, dtype=np.uint64)[:, None]
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def signatures(sets: pa.Array) -> pa.Array:
+        def signature(found: pa.Scalar) -> np.ndarray:
+            values = found.values.to_numpy(zero_copy_only=False).view(np.uint64)
+            return np.min([_seeded(values[i:i + HASHES_AT_ONCE], seeds).min(axis=1)
+                           for i in range(0, len(values), HASHES_AT_ONCE)], axis=0)
+        return pa.array(map(signature, sets), pa.list_(pa.int64()))
+
+    return signatures(F.transform(hashes, lambda h: F.xxhash64(h)))
+
+
+def _seeded(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of each seed, a 4-byte integer, continued from each hash: one row per seed."""
+    mixed = (hashes + 0x27D4EB2F165667C9) ^ (seeds * 0x9E3779B185EBCA87)
+    mixed = (mixed << 23 | mixed >> 41) * 0xC2B2AE3D27D4EB4F + 0x165667B19E3779F9
+    mixed = (mixed ^ mixed >> 33) * 0xC2B2AE3D27D4EB4F
+    mixed = (mixed ^ mixed >> 29) * 0x165667B19E3779F9
+    return (mixed ^ mixed >> 32).view(np.int64)
 
 
 def near_duplicates(texts: DataFrame, text_col: str = "job_description", bands: int = 20, rows: int = 5,

@@ -6,6 +6,9 @@ import hashlib
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
+from jobstar.operators import similarity
 from jobstar.operators.components import posting_clusters
 from jobstar.operators.similarity import near_duplicates
 
@@ -51,3 +54,11 @@ def test_near_duplicates_against_brute_force(spark):
     high = [p for p, s in truth.items() if s >= 0.9]
     assert high and sum(p in got for p in high) >= 0.95 * len(high)
     assert all(truth[p] >= 0.7 and abs(truth[p] - s) <= 0.1 for p, s in got.items())
+
+
+def test_signature_is_the_least_seeded_hash_of_the_set(spark):
+    sets = spark.createDataFrame([([5, -7, 2**62],), ([0],), (list(range(-5000, 5000)),)], "sh array<bigint>")
+    seeds = F.sequence(F.lit(0), F.lit(6))
+    plain = F.transform(seeds, lambda seed: F.array_min(F.transform("sh", lambda h: F.xxhash64(h, seed))))
+    for row in sets.select(similarity.minhash(F.col("sh"), 7).alias("got"), plain.alias("wanted")).collect():
+        assert row.got == row.wanted
