@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import functions as F
 
 from jobstar.functions import calendar as cal
@@ -11,6 +13,9 @@ from jobstar.functions import salary as sal
 from jobstar.functions.missing import null_if_missing
 from jobstar.functions.urls import run_date, site_from_url
 from jobstar.jobs import warehouse_jobs
+from jobstar.operators import learning
+from jobstar.session import work_path
+from jobstar.sources import published
 
 
 def _plan(df) -> str:
@@ -38,3 +43,29 @@ def test_role_view_filters_titles_at_the_scan_and_prunes_the_fact(spark):
     fact_scans = [line for line in plan.splitlines() if "FileScan" in line and "salary_range#" in line]
     assert fact_scans and all("min_salary" not in line and "unique_id" not in line for line in fact_scans)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_key_lookup_groups_no_description_texts(spark, small_dir):
+    plan = _plan(warehouse_jobs.resolve_keys(spark, small_dir))
+    groupings = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert groupings and not any("job_description#" in line for line in groupings)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark):
+    root = work_path(spark, "compressed")
+    parts = published.write_parts(spark.range(3), root, "numbers", published.new_load())
+    assert all(file.endswith(".zstd.parquet") for file in published.read_parts(spark, root, "numbers", parts).inputFiles())
+
+
+def test_role_candidates_share_the_word_counts(spark, monkeypatch):
+    class Fitting(Exception):
+        pass
+
+    def stop(pipeline, *_):
+        assert not any(isinstance(stage, (RegexTokenizer, HashingTF)) for stage in pipeline.getStages())
+        raise Fitting
+
+    monkeypatch.setattr(learning, "_tuned", stop)
+    rows = spark.createDataFrame([("u1", "Cloud Engineer", "Runs clusters.")], "job_url string, job_title string, job_description string")
+    with pytest.raises(Fitting):
+        learning.classify_role_from_description(rows)
