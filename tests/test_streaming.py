@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from jobstar.jobs import stream_jobs
 from jobstar.jobs.common import source
 from jobstar.plans import views
 from jobstar.plans.warehouse import open_warehouse
@@ -57,3 +58,15 @@ def test_streams_read_a_table_that_is_one_file_or_a_folder_of_files(spark, small
         ingest.capture_pages(spark, table, DETAIL_PAGES, source(spark, small_dir, "site_rules"), f"{root}/sink-{number}",
                              f"{root}/checkpoint-{number}")
         assert sorted(r.capture_id for r in spark.read.parquet(f"{root}/sink-{number}").collect()) == ids
+
+
+def test_page_capture_of_a_table_in_a_folder_and_of_one_without_rows(spark, small_dir):
+    root = work_path(spark, "capture-tables")
+    for name in ("detail_pages", "site_rules"):
+        source(spark, small_dir, name).repartition(2).write.parquet(f"{root}/full/{name}.parquet")
+        rows = source(spark, small_dir, name)
+        (rows.limit(0) if name == "detail_pages" else rows).write.parquet(f"{root}/empty/{name}.parquet")
+    whole = stream_jobs.stream_page_capture(spark, small_dir)
+    assert sorted(map(tuple, stream_jobs.stream_page_capture(spark, f"{root}/full").collect())) == sorted(map(tuple, whole.collect()))
+    none = stream_jobs.stream_page_capture(spark, f"{root}/empty")
+    assert none.columns == whole.columns and none.count() == 0
