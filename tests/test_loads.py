@@ -12,6 +12,7 @@ from jobstar.operators import checks
 from jobstar.plans import members, star, views, warehouse
 from jobstar.schemas import FACT_JOB_DATA, LANDING, POSTING_FIELDS
 from jobstar.session import work_path
+from jobstar.sources import published
 
 # Made-up landing rows over three run dates, with a repeated file line, a NULL
 # company, markers, an unlisted site, an unparseable stamp and a repost.
@@ -90,6 +91,29 @@ def test_readers_see_whole_batches_wherever_a_load_stops(spark, inputs):
     assert _facts(warehouse.incremental_load(spark, path, landing, sites, gazetteer)) == expected
 
 
+def test_a_stopped_load_goes_on_from_its_finished_tables_unless_its_input_changed(spark, inputs, monkeypatch):
+    landing, sites, gazetteer = inputs
+    path, clean = work_path(spark, "goes-on"), work_path(spark, "changed")
+    tables, write = [], published.write_parts
+    monkeypatch.setattr(published, "write_parts", lambda df, root, table, *rest: tables.append(table) or write(df, root, table, *rest))
+
+    def stop(rows, step):
+        tables.clear()
+        with pytest.raises(warehouse_jobs.Stopped):
+            warehouse.incremental_load(spark, path, rows, sites, gazetteer, progress=warehouse_jobs.stop_at(step))
+        return sorted(tables)
+
+    assert stop(landing, 4) == sorted(["land_job_data", *members.DIMENSIONS])
+    assert stop(landing, 10) == ["fact_job_data"]  # stopped once the first run date is published
+    assert stop(landing, 10) == []
+    changed = landing.withColumn("company_name", F.when(F.col("line_no") == 1, F.lit("Newco")).otherwise(F.col("company_name")))
+    assert warehouse.loaded_batches(spark, path) == {"2024-10-01", "2024-10-02"}
+    facts = warehouse.incremental_load(spark, path, changed, sites, gazetteer)
+    assert "fact_job_data" in tables and facts.count() == len(ROWS)
+    both = landing.where("source_file NOT LIKE '%2024/10/03%'").union(changed.where("source_file LIKE '%2024/10/03%'"))
+    assert _facts(facts) == _facts(warehouse.incremental_load(spark, clean, both, sites, gazetteer))
+
+
 def test_a_batch_that_breaks_a_key_is_not_published(spark, inputs, monkeypatch):
     landing, sites, gazetteer = inputs
     path = work_path(spark, "faulty")
