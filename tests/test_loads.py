@@ -170,7 +170,9 @@ def test_compaction_merges_members_and_moves_the_facts(spark, inputs):
     listed = _listed(spark, path)
     assert sum(listed.values()) == len(ROWS)
     assert warehouse.stored_tables(spark, path)["dim_company"].count() == 5
+    first = {part for part in published.live_parts(spark, path) if "run_date=2024-10-01" in part}
     assert sum(warehouse.compact(spark, path).values()) > 0
+    assert first and first <= published.live_parts(spark, path)  # its facts keep their ids and are not written again
     tables = warehouse.stored_tables(spark, path)
     assert _listed(spark, path) == listed
     checks.require_integrity(tables)
