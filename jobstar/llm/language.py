@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SAMPLE = 500
 #: Hashed n-gram features, a power of two.
 FEATURES = 4096
+#: Texts whose features are spread out at once while the classifiers are fitted.
+FIT_BLOCK = 128
 #: Likelihood of the second-best language, relative to the best, from which a text is ambiguous.
 AMBIGUOUS = 0.5
 #: Bytes of letters and the spaces between words, as far as a byte tells.
@@ -59,22 +61,34 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[str], steps: int = 100, rate: float = 20.0) -> LanguageModel:
-        """Fit on texts and on a few words from each, so that short texts are known too."""
+        """Fit on texts and on a few words from each, so that short texts are known too.
+
+        Only the features that a text has are kept, and a block of texts at a time is spread out, so that the sample takes
+        little memory.
+        """
         languages = sorted(set(labels))
         codes = codewords(len(languages))
         draw, rows = np.random.default_rng(0), []
         for text in texts:
             words = text.split()
             start = draw.integers(max(1, len(words) - 4))
-            rows += [features(text), features(" ".join(words[start:start + 4]))]
+            for part in (features(text), features(" ".join(words[start:start + 4]))):
+                used = np.flatnonzero(part)
+                rows.append((used.astype(np.uint16), part[used]))
+        weights = np.zeros((FEATURES, codes.shape[1]), np.float32)
         if not rows or not codes.shape[1]:
-            return cls(languages, codes, np.zeros((FEATURES, codes.shape[1]), np.float32))
-        x = np.array(rows)
+            return cls(languages, codes, weights)
         number = np.repeat([languages.index(label) for label in labels], 2)
         y, share = codes[number], 1 / np.bincount(number)[number][:, None] / len(languages)
-        weights = np.zeros((FEATURES, codes.shape[1]), np.float32)
         for _ in range(steps):
-            weights += rate * (x.T @ (share * y / (1 + np.exp(np.clip(y * (x @ weights), -30, 30))))).astype(np.float32) - 1e-4 * weights
+            slope = np.zeros(weights.shape)
+            for first in range(0, len(rows), FIT_BLOCK):
+                block = slice(first, first + FIT_BLOCK)
+                x = np.zeros((len(rows[block]), FEATURES), np.float32)
+                for row, (used, values) in zip(x, rows[block], strict=True):
+                    row[used] = values
+                slope += x.T @ (share[block] * y[block] / (1 + np.exp(np.clip(y[block] * (x @ weights), -30, 30))))
+            weights += rate * slope.astype(np.float32) - 1e-4 * weights
         return cls(languages, codes, weights)
 
     def predict(self, text: str) -> tuple[str, float, bool]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -288,6 +289,15 @@ def test_languages(spark):
     assert language.languages(unlabelled).first()["lang_pred"] == "und"
 
 
+def test_classifiers_are_fitted_in_little_memory():
+    texts, labels = [prose(i, 40) for i in range(600)], ["en", "de", "fr"] * 200
+    tracemalloc.start()
+    language.LanguageModel.fit(texts, labels, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * len(texts) * language.FEATURES  # as much as one number for each text and feature
+
+
 def test_texts_in_no_known_language_go(spark):
     draw = random.Random(4)
     words = {"en": "the house and with this water which they there".split(), "de": "das haus und mit wasser welche nicht über schön".split()}
