@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobstar.jobs.common import source
+from jobstar.operators import extract
 from jobstar.schemas import CSV_OBJECTS, DETAIL_PAGES, LANDING
 from jobstar.plans import views
 from jobstar.plans.warehouse import open_warehouse
@@ -27,9 +28,12 @@ STREAM_DEDUP_SIGHTINGS_SQL = "SELECT DISTINCT * FROM landing_postings"
 def stream_page_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing records extracted from detail captures as they stream in."""
     root = work_path(spark, "stream-capture")
-    ingest.capture_pages(spark, table_path(data_dir, "detail_pages"), DETAIL_PAGES,
-                         source(spark, data_dir, "site_rules"), f"{root}/sink", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/sink").select(
+    rules = source(spark, data_dir, "site_rules")
+    # Without captures the sink has no file to take a schema from.  A missing table fails here.
+    schema = extract.extract_records(source(spark, data_dir, "detail_pages"), rules).schema
+    ingest.capture_pages(spark, table_path(data_dir, "detail_pages"), DETAIL_PAGES, rules,
+                         f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{root}/sink").select(
         "capture_id", "job_title", "company_name", "location", "salary_range", "job_url",
         "job_description", "date_extracted", "website_name")
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from jobstar.jobs import stream_jobs
 from jobstar.jobs.common import source
 from jobstar.plans import views
@@ -70,3 +73,12 @@ def test_page_capture_of_a_table_in_a_folder_and_of_one_without_rows(spark, smal
     assert sorted(map(tuple, stream_jobs.stream_page_capture(spark, f"{root}/full").collect())) == sorted(map(tuple, whole.collect()))
     none = stream_jobs.stream_page_capture(spark, f"{root}/empty")
     assert none.columns == whole.columns and none.count() == 0
+
+
+def test_page_capture_before_the_first_capture_arrives(spark, small_dir, tmp_path):
+    source(spark, small_dir, "site_rules").write.parquet(f"{tmp_path}/site_rules.parquet")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):  # a missing table is not one without captures
+        stream_jobs.stream_page_capture(spark, str(tmp_path))
+    (tmp_path / "detail_pages.parquet").mkdir()
+    none = stream_jobs.stream_page_capture(spark, str(tmp_path))
+    assert none.dtypes == stream_jobs.stream_page_capture(spark, small_dir).dtypes and none.count() == 0
